@@ -12,19 +12,19 @@ BROADCAST_ROW_LIMIT = 200_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and job output.
+    """The shared folder for intermediate tables, models and streaming state.
 
-    Jobs that write intermediate tables, models or streaming state put them
-    under this folder, so that a lost executor never loses data a later stage
-    needs.
+    It is ``spark.checkpoint.dir`` when the cluster names one, else the
+    context's checkpoint folder, else the warehouse folder
+    (``spark.sql.warehouse.dir``), which a cluster keeps on shared storage.
+    Jobs write under it so that a lost executor never loses data a later
+    stage needs.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that write tables need a shared folder"
-        )
+        root = spark.conf.get("spark.sql.warehouse.dir") + "/_tabsift_work"
     return root.rstrip("/")
 
 

@@ -243,3 +243,168 @@ def model_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     w = Window.partitionBy("task").orderBy(F.desc("value"), F.asc("model_id"))
     return binary.unionByName(multi).withColumn("rank", F.row_number().over(w).cast("int"))
+
+
+# ------------------------------------------------------------- SQL statements
+#
+# The same results stated in plain SQL over the input tables (registered as
+# views under their names), used by the tests to check the jobs above.
+
+_BINARY_PAIRS = """
+    SELECT DISTINCT model_id, exam_id, split, prediction, label
+    FROM exam_predictions WHERE label IS NOT NULL"""
+
+_BINARY_SCORES = """
+    SELECT DISTINCT model_id, exam_id, split, probability, label
+    FROM exam_predictions WHERE probability IS NOT NULL AND label IS NOT NULL"""
+
+# Per score: positives and negatives at it, then running counts from the top.
+_SCORE_CURVE = f"""
+    s AS ({_BINARY_SCORES}),
+    g AS (SELECT model_id, split, probability AS threshold,
+                 count(*) FILTER (WHERE label = 1) AS pos,
+                 count(*) FILTER (WHERE label = 0) AS neg
+          FROM s GROUP BY model_id, split, probability),
+    c AS (SELECT model_id, split, threshold, pos, neg,
+                 sum(pos) OVER w AS tp, sum(neg) OVER w AS fp,
+                 sum(pos) OVER (PARTITION BY model_id, split) AS p_all,
+                 sum(neg) OVER (PARTITION BY model_id, split) AS n_all
+          FROM g
+          WINDOW w AS (PARTITION BY model_id, split ORDER BY threshold DESC
+                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))"""
+
+BINARY_CONFUSION_COUNTS_SQL = f"""
+WITH p AS ({_BINARY_PAIRS})
+SELECT model_id, split,
+       count(*) FILTER (WHERE prediction = 1 AND label = 1) AS tp,
+       count(*) FILTER (WHERE prediction = 1 AND label = 0) AS fp,
+       count(*) FILTER (WHERE prediction = 0 AND label = 1) AS fn
+FROM p GROUP BY model_id, split
+"""
+
+PRECISION_RECALL_F1_SQL = f"""
+WITH c AS ({BINARY_CONFUSION_COUNTS_SQL}),
+r AS (SELECT model_id, split,
+             CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp / (tp + fp) END AS precision,
+             CASE WHEN tp + fn = 0 THEN 0.0 ELSE tp / (tp + fn) END AS recall
+      FROM c)
+SELECT model_id, split, precision, recall,
+       CASE WHEN precision + recall = 0 THEN 0.0
+            ELSE 2 * precision * recall / (precision + recall) END AS f1
+FROM r
+"""
+
+ACCURACY_COUNTS_SQL = f"""
+WITH p AS ({_BINARY_PAIRS})
+SELECT model_id, split, count(*) FILTER (WHERE prediction = label) AS correct, count(*) AS total
+FROM p GROUP BY model_id, split
+"""
+
+PREDICTION_LABEL_PAIRS_SQL = f"""
+SELECT model_id, exam_id, split, CAST(prediction AS DOUBLE) AS prediction, CAST(label AS DOUBLE) AS label
+FROM ({_BINARY_PAIRS})
+"""
+
+F1_BY_THRESHOLD_SQL = f"""
+WITH {_SCORE_CURVE}
+SELECT model_id, split, threshold,
+       CASE WHEN tp + p_all + fp = 0 THEN 0.0 ELSE 2.0 * tp / (tp + p_all + fp) END AS f1
+FROM c
+"""
+
+MAX_F1_SQL = f"""
+SELECT model_id, split, max(f1) AS max_f1 FROM ({F1_BY_THRESHOLD_SQL}) GROUP BY model_id, split
+"""
+
+BEST_THRESHOLD_SQL = f"""
+SELECT model_id, split, threshold, f1 FROM (
+  SELECT *, row_number() OVER (PARTITION BY model_id, split ORDER BY f1 DESC, threshold DESC) AS k
+  FROM ({F1_BY_THRESHOLD_SQL})) WHERE k = 1
+"""
+
+ROC_AUC_SQL = f"""
+WITH {_SCORE_CURVE}
+SELECT model_id, split,
+       CASE WHEN max(p_all) = 0 OR max(n_all) = 0 THEN NULL
+            ELSE sum(pos * (max_n_below + 0.5 * neg)) / (max(p_all) * max(n_all)) END AS auc
+FROM (SELECT *, n_all - fp AS max_n_below FROM c)
+GROUP BY model_id, split
+"""
+
+ROC_CURVE_SQL = f"""
+WITH {_SCORE_CURVE}
+SELECT model_id, split, threshold, fp / n_all AS fpr, tp / p_all AS tpr
+FROM c WHERE p_all > 0 AND n_all > 0
+"""
+
+_MULTI_PAIRS = """
+    SELECT DISTINCT model_id, conn_id, split, prediction, label
+    FROM conn_predictions WHERE label IS NOT NULL"""
+
+_LABEL_CLASSES = """
+    SELECT code AS k, value AS class_name FROM category_codes
+    WHERE dictionary_id = 'conn-2026-05' AND col_name = 'label'"""
+
+CONFUSION_MATRIX_SQL = f"""
+WITH p AS ({_MULTI_PAIRS}), k AS ({_LABEL_CLASSES}),
+groups AS (SELECT DISTINCT model_id, split FROM p),
+cells AS (SELECT model_id, split, a.k AS label, b.k AS prediction FROM groups, k a, k b),
+n AS (SELECT model_id, split, label, prediction, count(*) AS n FROM p GROUP BY ALL)
+SELECT c.model_id, c.split, c.label, c.prediction, coalesce(n.n, 0) AS n
+FROM cells c LEFT JOIN n USING (model_id, split, label, prediction)
+"""
+
+PER_CLASS_COUNTS_SQL = f"""
+WITH p AS ({_MULTI_PAIRS}), k AS ({_LABEL_CLASSES}),
+groups AS (SELECT DISTINCT model_id, split FROM p)
+SELECT g.model_id, g.split, k.k AS label,
+       count(p.conn_id) FILTER (WHERE p.label = k.k AND p.prediction = k.k) AS tp,
+       count(p.conn_id) FILTER (WHERE p.prediction = k.k AND p.label <> k.k) AS fp,
+       count(p.conn_id) FILTER (WHERE p.label = k.k AND p.prediction <> k.k) AS fn
+FROM groups g CROSS JOIN k
+LEFT JOIN p ON p.model_id = g.model_id AND p.split = g.split
+GROUP BY g.model_id, g.split, k.k
+"""
+
+PER_CLASS_REPORT_SQL = f"""
+WITH c AS ({PER_CLASS_COUNTS_SQL}), k AS ({_LABEL_CLASSES}),
+r AS (SELECT model_id, split, label,
+             CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp / (tp + fp) END AS precision,
+             CASE WHEN tp + fn = 0 THEN 0.0 ELSE tp / (tp + fn) END AS recall
+      FROM c)
+SELECT model_id, split, label, k.class_name, precision, recall,
+       CASE WHEN precision + recall = 0 THEN 0.0
+            ELSE 2 * precision * recall / (precision + recall) END AS f1
+FROM r JOIN k ON r.label = k.k
+"""
+
+CLASS_WEIGHTS_SQL = f"""
+WITH c AS ({PER_CLASS_COUNTS_SQL})
+SELECT model_id, split, label, tp + fn AS support,
+       (tp + fn) / sum(tp + fn) OVER (PARTITION BY model_id, split) AS weight
+FROM c
+"""
+
+WEIGHTED_F1_SQL = f"""
+WITH f AS ({PER_CLASS_REPORT_SQL}), w AS ({CLASS_WEIGHTS_SQL})
+SELECT model_id, split, sum(f.f1 * w.weight) AS weighted_f1
+FROM f JOIN w USING (model_id, split, label)
+GROUP BY model_id, split
+"""
+
+ERROR_RATE_SQL = f"""
+WITH p AS ({_MULTI_PAIRS})
+SELECT model_id, split, count(*) FILTER (WHERE prediction <> label) / count(*) AS error_rate
+FROM p GROUP BY model_id, split
+"""
+
+MISCLASSIFIED_ROWS_SQL = f"""
+SELECT model_id, conn_id, split, prediction, label FROM ({_MULTI_PAIRS}) WHERE prediction <> label
+"""
+
+DECODE_LABELS_SQL = f"""
+WITH p AS (SELECT DISTINCT model_id, conn_id, prediction FROM conn_predictions),
+k AS ({_LABEL_CLASSES})
+SELECT p.model_id, p.conn_id, p.prediction, k.class_name
+FROM p LEFT JOIN k ON p.prediction = k.k
+"""

@@ -84,3 +84,28 @@ def unseen_category_report(
     return unseen.groupBy("col_name", "value").agg(
         F.count_distinct("conn_id").alias("n_conns"), F.min("ingested_at").alias("first_seen")
     )
+
+
+# ------------------------------------------------------------- SQL statements
+#
+# The same results stated in plain SQL over the input tables (registered as
+# views under their names), used by the tests to check the jobs above.
+
+_CATEGORY_VALUES = """
+    SELECT conn_id, ingested_at, col_name, value FROM conn_records
+    UNPIVOT (value FOR col_name IN (protocol_type, service, flag, label))"""
+
+UNSEEN_CATEGORY_REPORT_SQL = f"""
+WITH v AS ({_CATEGORY_VALUES}),
+known AS (SELECT col_name, value FROM category_codes WHERE dictionary_id = 'conn-2026-08')
+SELECT col_name, value, count(DISTINCT conn_id) AS n_conns, min(ingested_at) AS first_seen
+FROM v WHERE NOT EXISTS (SELECT 1 FROM known k WHERE k.col_name = v.col_name AND k.value = v.value)
+GROUP BY col_name, value
+"""
+
+CATEGORICAL_ARITY_SQL = f"""
+WITH a AS (SELECT col_name, count(DISTINCT value) AS arity FROM ({_CATEGORY_VALUES}) GROUP BY col_name)
+SELECT col_name, arity,
+       greatest(32, max(arity) FILTER (WHERE col_name <> 'label') OVER ()) AS max_bins
+FROM a
+"""

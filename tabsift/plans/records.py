@@ -227,3 +227,52 @@ __all__ = [
     "pick_version",
     "require_non_null",
 ]
+
+
+# ------------------------------------------------------------- SQL statements
+#
+# The same results stated in plain SQL over the input tables (registered as
+# views under their names), used by the tests to check the jobs above.
+
+
+def bucket_sql(seed: str, key: str) -> str:
+    """SQL for bucket 0..9999 of integer column ``key`` under ``seed``."""
+    return f"(CAST('0x' || substr(md5('{seed}:' || CAST({key} AS VARCHAR)), 1, 8) AS UBIGINT) % 10000)"
+
+
+CONN_SPLIT_SQL = (
+    f"CASE WHEN {bucket_sql('test', 'conn_id')} < 1700 THEN 'test' "
+    f"WHEN {bucket_sql('42', 'conn_id')} < 7000 THEN 'train' ELSE 'validation' END"
+)
+
+EXAM_SCORES_UPSERT_SQL = """
+SELECT * EXCLUDE (k) FROM (
+  SELECT *, row_number() OVER (PARTITION BY exam_id ORDER BY updated_at DESC) AS k,
+         count(DISTINCT updated_at) OVER (PARTITION BY exam_id) AS n_versions
+  FROM exam_scores) WHERE k = 1
+"""
+
+CONN_RECORDS_DEDUP_LOAD_SQL = """
+SELECT * EXCLUDE (k), CAST(captured_at AS DATE) AS capture_date FROM (
+  SELECT *, row_number() OVER (PARTITION BY conn_id ORDER BY ingested_at) AS k,
+         count(DISTINCT ingested_at) OVER (PARTITION BY conn_id) AS n_deliveries
+  FROM conn_records) WHERE k = 1
+"""
+
+HOLDOUT_SPLIT_SQL = f"""
+SELECT conn_id, CASE WHEN {bucket_sql('42', 'conn_id')} < 7000 THEN 'train' ELSE 'validation' END AS split
+FROM (SELECT DISTINCT conn_id FROM conn_records)
+"""
+
+EXAMPLE_COUNT_SQL = f"""
+SELECT split, count(*) AS n FROM (SELECT DISTINCT conn_id, {CONN_SPLIT_SQL} AS split FROM conn_records)
+GROUP BY split
+"""
+
+CLASS_BALANCE_BY_SPLIT_SQL = f"""
+WITH first AS (
+  SELECT conn_id, label FROM conn_records
+  QUALIFY row_number() OVER (PARTITION BY conn_id ORDER BY ingested_at) = 1),
+c AS (SELECT {CONN_SPLIT_SQL} AS split, label, count(*) AS n FROM first WHERE label IS NOT NULL GROUP BY ALL)
+SELECT split, label, n, n / sum(n) OVER (PARTITION BY split) AS share FROM c
+"""

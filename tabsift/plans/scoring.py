@@ -254,3 +254,44 @@ def misclassified_export(spark: SparkSession, tables_dir: str, target: str | Non
     return spark.read.parquet(target).select(
         "model_id", "conn_id", "split", "actual_name", "predicted_name", "src_host", "protocol_type", "service"
     )
+
+
+# ------------------------------------------------------------- SQL statements
+#
+# The same results stated in plain SQL over the input tables (registered as
+# views under their names), used by the tests to check the jobs above.
+
+_CURRENT_EXAMS = """
+    SELECT * FROM exam_scores
+    QUALIFY row_number() OVER (PARTITION BY exam_id ORDER BY updated_at DESC) = 1"""
+
+_EXAM_MARGINS = f"""
+    cur AS ({_CURRENT_EXAMS}),
+    terms AS (SELECT model_id, intercept, threshold,
+                     unnest(features) AS f, unnest(coefficients) AS c FROM logistic_models),
+    m AS (SELECT t.model_id, e.exam_id, any_value(t.threshold) AS threshold,
+                 any_value(t.intercept) + sum(t.c * CASE t.f WHEN 'score1' THEN e.score1
+                                                              WHEN 'score2' THEN e.score2 END) AS margin
+          FROM cur e, terms t
+          WHERE e.score1 IS NOT NULL AND e.score2 IS NOT NULL
+          GROUP BY t.model_id, e.exam_id)"""
+
+EXAM_BATCH_SCORE_SQL = f"""
+WITH {_EXAM_MARGINS}
+SELECT model_id, exam_id, 1 / (1 + exp(-margin)) AS probability,
+       CASE WHEN 1 / (1 + exp(-margin)) > threshold THEN 1.0 ELSE 0.0 END AS prediction
+FROM m
+"""
+
+LOGISTIC_SCORE_SQL = f"""
+SELECT exam_id, probability, prediction FROM ({EXAM_BATCH_SCORE_SQL}) WHERE model_id = 'exam-lr-r100'
+"""
+
+ERROR_RATE_BY_HOST_SQL = """
+WITH p AS (SELECT DISTINCT model_id, conn_id, prediction, label FROM conn_predictions WHERE label IS NOT NULL),
+h AS (SELECT conn_id, src_host FROM conn_records
+      QUALIFY row_number() OVER (PARTITION BY conn_id ORDER BY ingested_at) = 1)
+SELECT model_id, src_host, count(*) AS n, count(*) FILTER (WHERE prediction <> label) AS wrong,
+       count(*) FILTER (WHERE prediction <> label) / count(*) AS error_rate
+FROM p JOIN h USING (conn_id) GROUP BY model_id, src_host
+"""

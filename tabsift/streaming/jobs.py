@@ -80,14 +80,15 @@ def run_until_caught_up(stream: DataFrame, handle: Callable[[DataFrame, int], No
     query.awaitTermination()
 
 
-def read_batches(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
-    """All batch folders of an append table, without the batch id."""
+def read_batches(spark: SparkSession, target: str, ddl: str) -> DataFrame:
+    """All batch folders of an append table (columns as in ``ddl``), without the batch id."""
+    schema = StructType.fromDDL(ddl)
     if not path_exists(spark, target):
         return spark.createDataFrame([], schema)
     return spark.read.parquet(target).select(*schema.fieldNames())
 
 
-def read_current(spark: SparkSession, target: str, keys: list[str], schema: StructType,
+def read_current(spark: SparkSession, target: str, keys: list[str], ddl: str,
                  deleted: str | None = None) -> DataFrame:
     """The current rows of an upsert table: per key the row of the latest batch.
 
@@ -95,6 +96,7 @@ def read_current(spark: SparkSession, target: str, keys: list[str], schema: Stru
     and the highest batch id is the current value. With ``deleted`` the keys
     whose current row is marked deleted are left out.
     """
+    schema = StructType.fromDDL(ddl)
     if not path_exists(spark, target):
         return spark.createDataFrame([], schema)
     log = spark.read.parquet(target)
@@ -127,7 +129,7 @@ def score_connection_stream(stream: DataFrame, trees, dictionary: DataFrame, tar
     run_until_caught_up(firsts, handle, checkpoint)
 
 
-SCORED_CONN = StructType.fromDDL("conn_id bigint, prediction double, class_name string")
+SCORED_CONN = "conn_id bigint, prediction double, class_name string"
 
 
 def conn_stream_score(spark: SparkSession, tables_dir: str, target: str | None = None,
@@ -143,7 +145,7 @@ def conn_stream_score(spark: SparkSession, tables_dir: str, target: str | None =
     return read_batches(spark, target, SCORED_CONN)
 
 
-SCORED_EXAM = StructType.fromDDL("model_id string, exam_id bigint, probability double, prediction double")
+SCORED_EXAM = "model_id string, exam_id bigint, probability double, prediction double"
 
 
 def score_exam_stream(stream: DataFrame, models: DataFrame, target: str, checkpoint: str) -> None:
@@ -278,7 +280,7 @@ def _upsert_counts(result: DataFrame, target: str, checkpoint: str) -> None:
     run_until_caught_up(result, lambda b, i: write_batch(b, i, target), checkpoint, output_mode="update")
 
 
-CONFUSION = StructType.fromDDL("model_id string, label double, prediction double, n bigint")
+CONFUSION = "model_id string, label double, prediction double, n bigint"
 
 
 def confusion_stream(stream: DataFrame, target: str, checkpoint: str) -> None:
@@ -302,9 +304,7 @@ def prediction_stream_confusion(spark: SparkSession, tables_dir: str, target: st
     return read_current(spark, target, ["model_id", "label", "prediction"], CONFUSION)
 
 
-HOURLY = StructType.fromDDL(
-    "model_id string, window_start timestamp_ntz, n bigint, wrong bigint, error_rate double"
-)
+HOURLY = "model_id string, window_start timestamp_ntz, n bigint, wrong bigint, error_rate double"
 
 
 def hourly_error_stream(stream: DataFrame, target: str, checkpoint: str) -> None:
@@ -338,3 +338,24 @@ def prediction_stream_hourly_error(spark: SparkSession, tables_dir: str, target:
     hourly_error_stream(table_stream(spark, f"{tables_dir.rstrip('/')}/conn_predictions.parquet"),
                         target, checkpoint)
     return read_current(spark, target, ["model_id", "window_start"], HOURLY)
+
+
+# ------------------------------------------------------------- SQL statements
+#
+# The final results of the monitoring streams stated in plain SQL over the
+# whole input table, used by the tests to check the streams.
+
+_STREAM_PAIRS = """
+    SELECT DISTINCT model_id, conn_id, prediction, label, scored_at
+    FROM conn_predictions WHERE label IS NOT NULL"""
+
+PREDICTION_STREAM_CONFUSION_SQL = f"""
+SELECT model_id, label, prediction, count(*) AS n FROM ({_STREAM_PAIRS}) GROUP BY ALL
+"""
+
+PREDICTION_STREAM_HOURLY_ERROR_SQL = f"""
+SELECT model_id, date_trunc('hour', scored_at) AS window_start, count(*) AS n,
+       count(*) FILTER (WHERE prediction <> label) AS wrong,
+       count(*) FILTER (WHERE prediction <> label) / count(*) AS error_rate
+FROM ({_STREAM_PAIRS}) GROUP BY ALL
+"""

@@ -28,6 +28,21 @@ def sf_mid(data_root: str) -> str:
     return os.path.join(data_root, "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def sf_odd(data_root: str) -> str:
+    """Small tables with nulls, repeated rows and repeated keys."""
+    path = os.path.join(data_root, "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables next to the scale folders")
+    return path
+
+
+@pytest.fixture()
+def scratch(tmp_path) -> str:
+    """A fresh folder for one test's tables and checkpoints."""
+    return str(tmp_path)
+
+
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="tabsift-test-")

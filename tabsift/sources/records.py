@@ -1,14 +1,14 @@
 """Current versions of repeatedly delivered records.
 
 Exams get corrections (later ``updated_at`` wins); connections get
-re-delivered (the earliest ``ingested_at`` wins). Both reductions first drop
-exact copies with a hash aggregate (map-side combined), so a window then only
-ranks the distinct versions of each key.
+re-delivered (the earliest ``ingested_at`` wins). Both reductions are one
+aggregation by key whose partial step runs map-side, so copies and stale
+versions are dropped before the shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 EXAM_KEY = "exam_id"
@@ -26,20 +26,24 @@ def pick_version(
 ) -> DataFrame:
     """One row per ``key``: the row with the largest (or smallest) ``order_col``.
 
-    Rows equal in ``(key, order_col)`` must be copies. Copies are removed
-    first by a hash aggregate (combined map-side, so a re-delivered file costs
-    one row per task), then a window over each key's few distinct versions
-    picks one. With ``count_as`` the number of distinct ``order_col`` values of
-    the key is added under that name.
+    Rows equal in ``(key, order_col)`` must be copies, so any of them may be
+    kept. One aggregation by ``key`` keeps the whole row as a struct through
+    ``max_by``/``min_by``; its partial step runs before the shuffle, so each
+    task sends at most one row per key, however many copies or versions a
+    hot key has. With ``count_as`` the number of distinct ``order_col`` values
+    of the key is added under that name.
     """
     cols = df.columns
-    versions = df.distinct()
-    order = F.col(order_col).desc() if latest else F.col(order_col).asc()
-    w = Window.partitionBy(key).orderBy(order)
-    ranked = versions.withColumn("_rank", F.row_number().over(w))
+    others = [c for c in cols if c != key]
+    pick = F.max_by if latest else F.min_by
+    aggs = [pick(F.struct(*others), F.col(order_col)).alias("_row")]
     if count_as:
-        ranked = ranked.withColumn(count_as, F.count("*").over(Window.partitionBy(key)))
-    return ranked.where(F.col("_rank") == 1).select(*cols, *([count_as] if count_as else []))
+        aggs.append(F.count_distinct(order_col).alias(count_as))
+    picked = df.groupBy(key).agg(*aggs)
+    return picked.select(
+        *[F.col(key) if c == key else F.col(f"_row.{c}").alias(c) for c in cols],
+        *([count_as] if count_as else []),
+    )
 
 
 def current_exams(exam_scores: DataFrame, count_as: str | None = None) -> DataFrame:

@@ -155,6 +155,31 @@ def roc_auc(cumulative: DataFrame, by: Sequence[str] = BY) -> DataFrame:
     return auc_from_points(cumulative, by)
 
 
+def curve_summary(cumulative: DataFrame, by: Sequence[str] = BY) -> DataFrame:
+    """``by, auc, max_f1, best_threshold`` in one aggregation over the curve.
+
+    The same sums as :func:`auc_from_points` and the same pick as
+    :func:`best_threshold`, so the cumulative counts are computed once for
+    both.
+    """
+    tp, fp, pos, neg = F.col("tp"), F.col("fp"), F.col("pos"), F.col("neg")
+    f1 = f1_from_counts(tp, fp, F.col("P") - tp)
+    term = neg.cast("decimal(20,0)") * (tp * 2 - pos).cast("decimal(20,0)")
+    agg = cumulative.groupBy(*by).agg(
+        F.sum(term).alias("_area"),
+        F.sum(pos).alias("_P"),
+        F.sum(neg).alias("_N"),
+        F.max(F.struct(f1.alias("f1"), F.col("threshold"))).alias("_b"),
+    )
+    den = F.col("_P").cast("double") * F.col("_N").cast("double") * 2
+    return agg.select(
+        *by,
+        F.when(den > 0, ratio_or_null(F.col("_area").cast("double"), den)).alias("auc"),
+        F.col("_b.f1").alias("max_f1"),
+        F.col("_b.threshold").alias("best_threshold"),
+    )
+
+
 def _bins(cumulative: DataFrame, by: Sequence[str], max_points: int) -> DataFrame:
     """Add ``_bin``: consecutive score ranges of about equal row counts.
 

@@ -114,14 +114,9 @@ def binary_report_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
         curves.score_counts(pairs.where(F.col("probability").isNotNull())),
         boundary_scores=_raw_scores(spark, tables_dir),
     )
-    curve = curves.f1_curve(cum)
-    auc = curves.roc_auc(cum)
-    best = curves.best_threshold(curve).select(
-        "model_id", "split", F.col("f1").alias("max_f1"), F.col("threshold").alias("best_threshold")
-    )
+    summary = curves.curve_summary(cum)
     return (
-        counts.join(auc, ["model_id", "split"], "left")
-        .join(best, ["model_id", "split"], "left")
+        counts.join(summary, ["model_id", "split"], "left")
         .select(
             "model_id", "split", "tp", "fp", "fn", "precision", "recall", "f1",
             "correct", "total", "error_rate", "auc", "max_f1", "best_threshold",
@@ -408,3 +403,56 @@ k AS ({_LABEL_CLASSES})
 SELECT p.model_id, p.conn_id, p.prediction, k.class_name
 FROM p LEFT JOIN k ON p.prediction = k.k
 """
+
+BINARY_REPORT_BY_MODEL_SQL = f"""
+WITH c AS ({BINARY_CONFUSION_COUNTS_SQL}),
+r AS ({PRECISION_RECALL_F1_SQL}),
+a AS ({ACCURACY_COUNTS_SQL}),
+u AS ({ROC_AUC_SQL}),
+b AS ({BEST_THRESHOLD_SQL})
+SELECT c.model_id, c.split, c.tp, c.fp, c.fn, r.precision, r.recall, r.f1, a.correct, a.total,
+       (a.total - a.correct) / a.total AS error_rate, u.auc, b.f1 AS max_f1, b.threshold AS best_threshold
+FROM c JOIN r USING (model_id, split) JOIN a USING (model_id, split)
+LEFT JOIN u USING (model_id, split) LEFT JOIN b USING (model_id, split)
+"""
+
+MULTICLASS_REPORT_BY_MODEL_SQL = f"""
+WITH e AS ({ERROR_RATE_SQL}), w AS ({WEIGHTED_F1_SQL}),
+n AS (SELECT model_id, split, count(*) AS n FROM ({_MULTI_PAIRS}) GROUP BY ALL),
+m AS (SELECT model_id, split, count(*) FILTER (WHERE tp + fp = 0) AS n_missing_classes
+      FROM ({PER_CLASS_COUNTS_SQL}) GROUP BY ALL)
+SELECT model_id, split, n, error_rate, weighted_f1, n_missing_classes
+FROM n JOIN e USING (model_id, split) JOIN w USING (model_id, split) JOIN m USING (model_id, split)
+"""
+
+MODEL_LEADERBOARD_SQL = f"""
+WITH v AS (
+  SELECT 'binary' AS task, model_id, 'f1' AS metric, f1 AS value
+  FROM ({PRECISION_RECALL_F1_SQL}) WHERE split = 'validation'
+  UNION ALL
+  SELECT 'multiclass', model_id, 'weighted_f1', weighted_f1
+  FROM ({WEIGHTED_F1_SQL}) WHERE split = 'validation')
+SELECT task, model_id, metric, value,
+       CAST(row_number() OVER (PARTITION BY task ORDER BY value DESC, model_id) AS INTEGER) AS rank
+FROM v
+"""
+
+THRESHOLD_TUNING_BY_MODEL_SQL = f"""
+WITH {_SCORE_CURVE},
+t AS (SELECT model_id, threshold, f1 AS train_f1 FROM (
+        SELECT model_id, threshold,
+               2.0 * tp / (tp + p_all + fp) AS f1,
+               row_number() OVER (PARTITION BY model_id
+                                  ORDER BY 2.0 * tp / (tp + p_all + fp) DESC, threshold DESC) AS k
+        FROM c WHERE split = 'train' AND p_all > 0 AND n_all > 0) WHERE k = 1),
+v AS (SELECT s.model_id,
+             count(*) FILTER (WHERE s.probability > t.threshold AND s.label = 1) AS tp,
+             count(*) FILTER (WHERE s.probability > t.threshold AND s.label = 0) AS fp,
+             count(*) FILTER (WHERE NOT s.probability > t.threshold AND s.label = 1) AS fn
+      FROM s JOIN t USING (model_id) WHERE s.split = 'validation' GROUP BY s.model_id)
+SELECT t.model_id, t.threshold, t.train_f1, coalesce(v.tp, 0) AS tp, coalesce(v.fp, 0) AS fp,
+       coalesce(v.fn, 0) AS fn,
+       CASE WHEN 2 * coalesce(v.tp, 0) + coalesce(v.fp, 0) + coalesce(v.fn, 0) = 0 THEN 0.0
+            ELSE 2.0 * v.tp / (2 * v.tp + v.fp + v.fn) END AS f1
+FROM t LEFT JOIN v USING (model_id)
+"""

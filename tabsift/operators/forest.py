@@ -215,6 +215,7 @@ def tree_summary(nodes: DataFrame) -> DataFrame:
 
     Depth is found level by level: each round joins the current frontier to
     its children, so work is bounded by the node table and the tree depth.
+    A node stored twice counts once.
     """
     flat = nodes.select(
         "model_id",
@@ -223,7 +224,7 @@ def tree_summary(nodes: DataFrame) -> DataFrame:
         F.col("nodeData.leftChild").alias("left"),
         F.col("nodeData.rightChild").alias("right"),
         F.col("nodeData.split.numCategories").alias("num_categories"),
-    )
+    ).dropDuplicates(["model_id", "treeID", "id"])
     sizes = flat.groupBy("model_id", "treeID").agg(
         F.count("*").alias("n_nodes"),
         F.count_if(F.col("left") == -1).alias("n_leaves"),

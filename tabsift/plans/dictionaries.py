@@ -109,3 +109,32 @@ SELECT col_name, arity,
        greatest(32, max(arity) FILTER (WHERE col_name <> 'label') OVER ()) AS max_bins
 FROM a
 """
+
+# Per column and value, its first (ingested_at, conn_id) row.
+_FIRST_SEEN = f"""
+    SELECT col_name, value, min((ingested_at, conn_id)) AS first_row
+    FROM ({_CATEGORY_VALUES}) WHERE value IS NOT NULL GROUP BY col_name, value"""
+
+ENCODE_CATEGORICALS_SQL = f"""
+SELECT col_name, value,
+       CAST(row_number() OVER (PARTITION BY col_name ORDER BY first_row) - 1 AS DOUBLE) AS code
+FROM ({_FIRST_SEEN}) WHERE col_name <> 'label'
+"""
+
+ENCODE_LABELS_SQL = f"""
+SELECT value, CAST(row_number() OVER (ORDER BY first_row) - 1 AS DOUBLE) AS code
+FROM ({_FIRST_SEEN}) WHERE col_name = 'label'
+"""
+
+EXTEND_DICTIONARY_SQL = f"""
+WITH old AS (SELECT col_name, value, code FROM category_codes WHERE dictionary_id = 'conn-2026-08'),
+sizes AS (SELECT col_name, count(*) AS n FROM old GROUP BY col_name),
+new AS (SELECT f.col_name, f.value, f.first_row FROM ({_FIRST_SEEN}) f
+        WHERE f.col_name IN (SELECT col_name FROM sizes)
+          AND NOT EXISTS (SELECT 1 FROM old o WHERE o.col_name = f.col_name AND o.value = f.value))
+SELECT col_name, value, code FROM old
+UNION ALL
+SELECT new.col_name, new.value,
+       CAST(sizes.n + row_number() OVER (PARTITION BY new.col_name ORDER BY new.first_row) - 1 AS DOUBLE)
+FROM new JOIN sizes USING (col_name)
+"""

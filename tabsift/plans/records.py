@@ -276,3 +276,53 @@ WITH first AS (
 c AS (SELECT {CONN_SPLIT_SQL} AS split, label, count(*) AS n FROM first WHERE label IS NOT NULL GROUP BY ALL)
 SELECT split, label, n, n / sum(n) OVER (PARTITION BY split) AS share FROM c
 """
+
+_CURRENT_EXAMS_SQL = """
+    SELECT * FROM exam_scores
+    QUALIFY row_number() OVER (PARTITION BY exam_id ORDER BY updated_at DESC) = 1"""
+
+REQUIRE_NON_NULL_SQL = f"""
+SELECT * FROM ({_CURRENT_EXAMS_SQL})
+WHERE score1 IS NOT NULL AND score2 IS NOT NULL AND result IS NOT NULL
+"""
+
+ASSEMBLE_FEATURES_SQL = f"""
+SELECT exam_id, [score1, score2] AS features FROM ({_CURRENT_EXAMS_SQL})
+WHERE score1 IS NOT NULL AND score2 IS NOT NULL
+"""
+
+EXAM_TRAINING_SET_BUILD_SQL = f"""
+SELECT exam_id,
+       CASE WHEN file_kind = 'test' THEN 'test'
+            WHEN {bucket_sql('42', 'exam_id')} < 7000 THEN 'train' ELSE 'validation' END AS split,
+       [score1, score2] AS features, CAST(result AS DOUBLE) AS label
+FROM ({_CURRENT_EXAMS_SQL})
+WHERE score1 IS NOT NULL AND score2 IS NOT NULL AND result IS NOT NULL
+"""
+
+
+def _conn_training_set_sql() -> str:
+    complete = " AND ".join(f"{c} IS NOT NULL" for c in CONN_FEATURES)
+    features = ", ".join(f"{c[:2]}.code" if c in CONN_CATEGORICAL else f"k.{c}" for c in CONN_FEATURES)
+    joins = "\n".join(
+        f"JOIN d {c[:2]} ON {c[:2]}.col_name = '{c}' AND {c[:2]}.value = k.{c}" for c in CONN_CATEGORICAL
+    )
+    return f"""
+WITH first AS (
+  SELECT * FROM conn_records
+  QUALIFY row_number() OVER (PARTITION BY conn_id ORDER BY ingested_at) = 1),
+k AS (SELECT *, {CONN_SPLIT_SQL} AS split FROM first WHERE label IS NOT NULL AND {complete}),
+v AS (SELECT conn_id, split, ingested_at, col_name, value FROM k
+      UNPIVOT (value FOR col_name IN (protocol_type, service, flag, label))),
+d AS (SELECT col_name, value,
+             CAST(row_number() OVER (PARTITION BY col_name
+                                     ORDER BY min((split = 'test', ingested_at, conn_id))) - 1 AS DOUBLE) AS code
+      FROM v GROUP BY col_name, value)
+SELECT k.conn_id, k.split, [{features}] AS features, lb.code AS label
+FROM k
+{joins}
+JOIN d lb ON lb.col_name = 'label' AND lb.value = k.label
+"""
+
+
+CONN_TRAINING_SET_BUILD_SQL = _conn_training_set_sql()

@@ -295,3 +295,20 @@ SELECT model_id, src_host, count(*) AS n, count(*) FILTER (WHERE prediction <> l
        count(*) FILTER (WHERE prediction <> label) / count(*) AS error_rate
 FROM p JOIN h USING (conn_id) GROUP BY model_id, src_host
 """
+
+MODEL_LOAD_SCORE_SQL = f"""
+SELECT model_id, exam_id, probability, prediction FROM ({EXAM_BATCH_SCORE_SQL})
+WHERE exam_id IN (SELECT exam_id FROM ({_CURRENT_EXAMS}) WHERE file_kind = 'test')
+"""
+
+MISCLASSIFIED_EXPORT_SQL = """
+WITH p AS (SELECT DISTINCT model_id, conn_id, split, prediction, label
+           FROM conn_predictions WHERE label IS NOT NULL AND prediction <> label),
+k AS (SELECT code, value FROM category_codes WHERE dictionary_id = 'conn-2026-05' AND col_name = 'label'),
+c AS (SELECT conn_id, src_host, protocol_type, service FROM conn_records
+      QUALIFY row_number() OVER (PARTITION BY conn_id ORDER BY ingested_at) = 1)
+SELECT p.model_id, p.conn_id, p.split, a.value AS actual_name, b.value AS predicted_name,
+       c.src_host, c.protocol_type, c.service
+FROM p LEFT JOIN k a ON a.code = p.label LEFT JOIN k b ON b.code = p.prediction
+LEFT JOIN c ON c.conn_id = p.conn_id
+"""

@@ -114,25 +114,38 @@ def collect_trees(nodes: DataFrame, model_id: str) -> dict[int, dict[int, dict]]
     return dict(sorted(trees.items()))
 
 
-def _walk(tree: dict[int, dict], node_id: int, features: Sequence[str], leaf_value) -> Column:
+def _num(v: float) -> str:
+    """A double literal in Spark SQL."""
+    v = float(v)
+    if v != v or v in (float("inf"), float("-inf")):
+        return f"CAST('{v}' AS DOUBLE)"
+    return f"{v!r}D"
+
+
+def _walk(tree: dict[int, dict], node_id: int, features: Sequence[str], leaf_sql) -> str:
+    """The tree below ``node_id`` as one nested SQL ``CASE`` expression."""
     nd = tree[node_id]
     if nd["leftChild"] == -1:
-        return leaf_value(nd)
+        return leaf_sql(nd)
     split = nd["split"]
-    x = F.col(features[split["featureIndex"]])
+    x = f"`{features[split['featureIndex']]}`"
     vals = [float(v) for v in split["leftCategoriesOrThreshold"]]
     if split["numCategories"] == -1:
-        go_left = x <= F.lit(vals[0])
+        go_left = f"{x} <= {_num(vals[0])}"
     else:
-        go_left = x.isin(vals) if vals else F.lit(False)
-    return F.when(go_left, _walk(tree, nd["leftChild"], features, leaf_value)).otherwise(
-        _walk(tree, nd["rightChild"], features, leaf_value)
-    )
+        go_left = f"{x} IN ({', '.join(_num(v) for v in vals)})" if vals else "false"
+    left = _walk(tree, nd["leftChild"], features, leaf_sql)
+    right = _walk(tree, nd["rightChild"], features, leaf_sql)
+    return f"CASE WHEN {go_left} THEN {left} ELSE {right} END"
 
 
 def tree_prediction(tree: dict[int, dict], features: Sequence[str]) -> Column:
-    """The class a tree's reached leaf predicts."""
-    return _walk(tree, 0, features, lambda nd: F.lit(float(nd["prediction"])))
+    """The class a tree's reached leaf predicts.
+
+    The tree is written as SQL text and parsed once on the JVM side, so a
+    large forest costs one call per tree to build.
+    """
+    return F.expr(_walk(tree, 0, features, lambda nd: _num(nd["prediction"])))
 
 
 def tree_probabilities(tree: dict[int, dict], features: Sequence[str], n_classes: int) -> Column:
@@ -142,9 +155,13 @@ def tree_probabilities(tree: dict[int, dict], features: Sequence[str], n_classes
         stats = [float(s) for s in nd["impurityStats"]] + [0.0] * n_classes
         total = sum(stats)
         shares = [s / total if total > 0 else 0.0 for s in stats[:n_classes]]
-        return F.array(*[F.lit(v) for v in shares])
+        return f"array({', '.join(_num(v) for v in shares)})"
+
+    return F.expr(_walk(tree, 0, features, leaf))
+
 
-    return _walk(tree, 0, features, leaf)
+def _any_null(features: Sequence[str]) -> Column:
+    return F.expr(" OR ".join(f"`{f}` IS NULL" for f in dict.fromkeys(features)))
 
 
 def leaf_classes(trees: dict[int, dict[int, dict]]) -> list[float]:
@@ -168,21 +185,14 @@ def vote(
     """Add ``out_col``: the class most trees predict, ties to the lowest class.
 
     Rows with a null feature get null. Tree predictions are computed once in
-    one projection and tallied in the next.
+    one projection into an array; the votes for class ``k`` are the array
+    size minus its size without ``k``, all built-in array functions.
     """
     classes = sorted(set(classes or []) | set(leaf_classes(trees)))
-    tcols = [f"_t{t}" for t in trees]
-    staged = df.select("*", *[tree_prediction(tr, features).alias(c) for c, tr in zip(tcols, trees.values())])
-    tallies = []
-    for k in classes:
-        s = F.lit(0)
-        for c in tcols:
-            s = s + F.when(F.col(c) == F.lit(k), F.lit(1)).otherwise(F.lit(0))
-        tallies.append(s)
-    any_null = F.lit(False)
-    for f in set(features):
-        any_null = any_null | F.col(f).isNull()
-    pred = F.when(any_null, F.lit(None).cast("double")).otherwise(_argmax_lowest(tallies, classes))
+    staged = df.select("*", F.array(*[tree_prediction(tr, features) for tr in trees.values()]).alias("_votes"))
+    votes = F.col("_votes")
+    tallies = [F.size(votes) - F.size(F.array_remove(votes, F.lit(k))) for k in classes]
+    pred = F.when(_any_null(features), F.lit(None).cast("double")).otherwise(_argmax_lowest(tallies, classes))
     return staged.select(*df.columns, pred.alias(out_col))
 
 
@@ -201,10 +211,7 @@ def average_vote(
         for c in pcols:
             s = s + F.element_at(F.col(c), k + 1)
         means.append(s / F.lit(n))
-    any_null = F.lit(False)
-    for f in set(features):
-        any_null = any_null | F.col(f).isNull()
-    pred = F.when(any_null, F.lit(None).cast("double")).otherwise(
+    pred = F.when(_any_null(features), F.lit(None).cast("double")).otherwise(
         _argmax_lowest(means, [float(k) for k in range(n_classes)])
     )
     return staged.select(*df.columns, pred.alias(out_col))

@@ -202,6 +202,10 @@ def conn_forest_train_evaluate(
     target = target or work_dir(spark, "conn_forest")
     coded, dictionary, sizes = _conn_training(spark, tables_dir)
     dictionary.write.mode("overwrite").parquet(f"{target}/dictionaries")
+    # The encoded examples feed training and scoring; writing them once keeps
+    # the dedup and encoding from running again for each step.
+    coded.write.mode("overwrite").parquet(f"{target}/examples")
+    coded = spark.read.parquet(f"{target}/examples")
     model = _fit_conn_forest(coded, sizes, seed, num_trees)
     trees = fo.collect_trees(fo.node_table(spark, model, "conn-forest"), "conn-forest")
     names = _conn_feature_names()
@@ -209,6 +213,8 @@ def conn_forest_train_evaluate(
     scored = fo.vote(
         coded.where(F.col("split") != "train"), trees, names, classes=[float(i) for i in range(k)]
     ).select("split", F.col("prediction"), F.col("label_code").alias("label"))
+    scored.write.mode("overwrite").parquet(f"{target}/scored")
+    scored = spark.read.parquet(f"{target}/scored")
     classes = dictionary.where(F.col("col_name") == CONN_LABEL).select(
         F.col("code").alias("code"), F.col("value").alias("class_name")
     )

@@ -25,14 +25,12 @@ def first_seen(df: DataFrame, cols: Sequence[str], order_by: Sequence[str]) -> D
     """``col_name, value, first``: each distinct non-null value and the
     smallest ``order_by`` struct at which it appears.
 
-    The minimum is taken one order column at a time with hash aggregates: the
-    first pass finds each value's smallest leading column, a join against
-    that (small, per-value) result keeps only the rows at it, and the next
-    pass breaks ties on the next column. A value held by most rows is
-    combined map-side and never gathered into one task.
+    One aggregation per ``(col_name, value)`` takes the minimum struct; its
+    partial step runs map-side, so a value held by most rows sends one row
+    per task and is never gathered into one task.
     """
     stacked = df.select(
-        *[F.col(c) for c in order_by],
+        F.struct(*[F.col(c) for c in order_by]).alias("_order"),
         F.explode(
             F.array(
                 *[
@@ -41,14 +39,8 @@ def first_seen(df: DataFrame, cols: Sequence[str], order_by: Sequence[str]) -> D
                 ]
             )
         ).alias("_e"),
-    ).select("_e.col_name", "_e.value", *order_by).where(F.col("value").isNotNull())
-    key = ["col_name", "value"]
-    best = stacked.groupBy(*key).agg(F.min(order_by[0]).alias(order_by[0]))
-    for i in range(1, len(order_by)):
-        prefix = list(order_by[:i])
-        at_min = stacked.join(best, [*key, *prefix], "left_semi")
-        best = at_min.groupBy(*key, *prefix).agg(F.min(order_by[i]).alias(order_by[i]))
-    return best.select(*key, F.struct(*[F.col(c) for c in order_by]).alias("first"))
+    ).select("_e.col_name", "_e.value", "_order").where(F.col("value").isNotNull())
+    return stacked.groupBy("col_name", "value").agg(F.min("_order").alias("first"))
 
 
 def fit_dictionary(df: DataFrame, cols: Sequence[str], order_by: Sequence[str]) -> DataFrame:

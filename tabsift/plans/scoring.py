@@ -214,7 +214,7 @@ def forest_tree_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------- joined reports
 
 
-def _wrong_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _labelled_conn_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     pairs = labelled_pairs(read_table(spark, tables_dir, "conn_predictions"), "conn_id", extra=())
     return pairs
 
@@ -228,7 +228,7 @@ def error_rate_by_host(spark: SparkSession, tables_dir: str) -> DataFrame:
     host never concentrates raw rows in one task.
     """
     hosts = first_deliveries(read_table(spark, tables_dir, "conn_records").select("conn_id", "ingested_at", "src_host"))
-    j = _wrong_pairs(spark, tables_dir).join(hosts.select("conn_id", "src_host"), "conn_id")
+    j = _labelled_conn_pairs(spark, tables_dir).join(hosts.select("conn_id", "src_host"), "conn_id")
     wrong = F.count_if(F.col("prediction") != F.col("label"))
     return j.groupBy("model_id", "src_host").agg(F.count("*").alias("n"), wrong.alias("wrong")).withColumn(
         "error_rate", F.col("wrong") / F.col("n")
@@ -239,7 +239,7 @@ def misclassified_export(spark: SparkSession, tables_dir: str, target: str | Non
     """Wrong multiclass predictions with class names and connection context,
     written by model_id."""
     target = target or work_dir(spark, "misclassified")
-    pairs = _wrong_pairs(spark, tables_dir).where(F.col("prediction") != F.col("label"))
+    pairs = _labelled_conn_pairs(spark, tables_dir).where(F.col("prediction") != F.col("label"))
     codes = read_table(spark, tables_dir, "category_codes").where(F.col("dictionary_id") == CONN_DICTIONARY)
     named = decode(decode(pairs, codes, "label", "label", "actual_name"), codes, "prediction", "label", "predicted_name")
     ctx = first_deliveries(

@@ -38,7 +38,7 @@ from tabsift.plans.dictionaries import saved_dictionary
 from tabsift.plans.ingest import CONN_COLUMNS
 from tabsift.plans.scoring import CONN_DICTIONARY, CONN_FOREST, MODEL_COLUMNS, score_connections
 from tabsift.schemas import CONN_FEATURES, EXAM_FEATURES
-from tabsift.session import is_directory, path_exists, work_dir
+from tabsift.session import broadcast_if_small, is_directory, path_exists, work_dir
 from tabsift.functions.text import strip_trailing_cr
 from tabsift.sources.tables import read_table
 
@@ -119,7 +119,7 @@ def score_connection_stream(stream: DataFrame, trees, dictionary: DataFrame, tar
     across batches and restarts) gives the same scores as the earliest
     delivery. Scoring is the batch forest vote, run inside each micro-batch.
     """
-    dictionary = F.broadcast(dictionary.cache())
+    dictionary = broadcast_if_small(dictionary.cache())
     firsts = stream.select("conn_id", *CONN_FEATURES).dropDuplicates(["conn_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:

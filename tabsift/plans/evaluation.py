@@ -240,6 +240,22 @@ def model_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return binary.unionByName(multi).withColumn("rank", F.row_number().over(w).cast("int"))
 
 
+def calibration_by_decile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observed pass rate per tenth of the probability range, per binary model and split.
+
+    Labelled pairs with a probability fall into decile ``floor(10 p)``
+    (1.0 joins decile 9). A calibrated model has a pass rate close to the
+    mean probability in every decile. One aggregation, combined map-side.
+    """
+    pairs = _scored_pairs(spark, tables_dir)
+    decile = F.least(F.floor(F.col("probability") * 10), F.lit(9)).cast("int")
+    return pairs.groupBy("model_id", "split", decile.alias("decile")).agg(
+        F.count("*").alias("n"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg("label").alias("pass_rate"),
+    )
+
+
 # ------------------------------------------------------------- SQL statements
 #
 # The same results stated in plain SQL over the input tables (registered as
@@ -456,3 +472,9 @@ SELECT t.model_id, t.threshold, t.train_f1, coalesce(v.tp, 0) AS tp, coalesce(v.
             ELSE 2.0 * v.tp / (2 * v.tp + v.fp + v.fn) END AS f1
 FROM t LEFT JOIN v USING (model_id)
 """
+
+CALIBRATION_BY_DECILE_SQL = f"""
+SELECT model_id, split, CAST(least(floor(probability * 10), 9) AS INTEGER) AS decile, count(*) AS n,
+       avg(probability) AS mean_probability, avg(label) AS pass_rate
+FROM ({_BINARY_SCORES}) GROUP BY ALL
+"""

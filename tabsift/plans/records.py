@@ -229,6 +229,27 @@ __all__ = [
 ]
 
 
+def late_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sensor and capture day: connections, late first deliveries and re-deliveries.
+
+    A connection is late when its first delivery arrived an hour or more
+    after capture; ``max_late_hours`` is the longest such wait. The figures
+    size streaming state and show which sensors deliver late. Sensors are
+    skewed, so the per-day counts are partial aggregates before the shuffle.
+    """
+    first = first_deliveries(
+        read_table(spark, tables_dir, "conn_records").select("conn_id", "captured_at", "ingested_at", "sensor"),
+        count_as="n_deliveries",
+    )
+    wait = (F.unix_micros(F.col("ingested_at").cast("timestamp")) - F.unix_micros(F.col("captured_at").cast("timestamp"))) / 3.6e9
+    return first.groupBy("sensor", F.to_date("captured_at").alias("capture_date")).agg(
+        F.count("*").alias("n_connections"),
+        F.count_if(wait >= 1).alias("n_late"),
+        F.count_if(F.col("n_deliveries") > 1).alias("n_redelivered"),
+        F.coalesce(F.max(F.when(wait >= 1, wait)), F.lit(0.0)).alias("max_late_hours"),
+    )
+
+
 # ------------------------------------------------------------- SQL statements
 #
 # The same results stated in plain SQL over the input tables (registered as
@@ -326,3 +347,17 @@ JOIN d lb ON lb.col_name = 'label' AND lb.value = k.label
 
 
 CONN_TRAINING_SET_BUILD_SQL = _conn_training_set_sql()
+
+LATE_DELIVERY_REPORT_SQL = """
+WITH f AS (
+  SELECT conn_id, captured_at, ingested_at, sensor,
+         count(DISTINCT ingested_at) OVER (PARTITION BY conn_id) AS n_deliveries
+  FROM conn_records
+  QUALIFY row_number() OVER (PARTITION BY conn_id ORDER BY ingested_at) = 1),
+w AS (SELECT *, (epoch_us(ingested_at) - epoch_us(captured_at)) / 3.6e9 AS wait FROM f)
+SELECT sensor, CAST(captured_at AS DATE) AS capture_date, count(*) AS n_connections,
+       count(*) FILTER (WHERE wait >= 1) AS n_late,
+       count(*) FILTER (WHERE n_deliveries > 1) AS n_redelivered,
+       coalesce(max(wait) FILTER (WHERE wait >= 1), 0.0) AS max_late_hours
+FROM w GROUP BY ALL
+"""

@@ -312,3 +312,9 @@ SELECT p.model_id, p.conn_id, p.split, a.value AS actual_name, b.value AS predic
 FROM p LEFT JOIN k a ON a.code = p.label LEFT JOIN k b ON b.code = p.prediction
 LEFT JOIN c ON c.conn_id = p.conn_id
 """
+
+MODEL_SAVE_SQL = """
+SELECT model_id, 'intercept' AS term, intercept AS value FROM logistic_models
+UNION ALL SELECT model_id, 'threshold', threshold FROM logistic_models
+UNION ALL SELECT model_id, unnest(features), unnest(coefficients) FROM logistic_models
+"""

@@ -205,12 +205,10 @@ def average_vote(
         "*", *[tree_probabilities(tr, features, n_classes).alias(c) for c, tr in zip(pcols, trees.values())]
     )
     n = float(len(pcols))
-    means = []
-    for k in range(n_classes):
-        s = F.lit(0.0)
-        for c in pcols:
-            s = s + F.element_at(F.col(c), k + 1)
-        means.append(s / F.lit(n))
+    means = [
+        F.expr("(0.0D + " + " + ".join(f"element_at(`{c}`, {k + 1})" for c in pcols) + f") / {_num(n)}")
+        for k in range(n_classes)
+    ]
     pred = F.when(_any_null(features), F.lit(None).cast("double")).otherwise(
         _argmax_lowest(means, [float(k) for k in range(n_classes)])
     )

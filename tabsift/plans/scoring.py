@@ -201,9 +201,11 @@ def vote_average_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame
     coded = _coded_connections(first.where(ok), dictionary)
     names = _conn_feature_names()
     both = fo.average_vote(fo.vote(coded, trees, names, "vote_prediction"), trees, names, n_classes, "average_prediction")
-    return both.where(F.col("vote_prediction") != F.col("average_prediction")).select(
-        "conn_id", "vote_prediction", "average_prediction"
-    )
+    # Written once, so the comparison below cannot be pushed into the forest
+    # expressions and evaluate them a second time.
+    path = work_dir(spark, "vote_average")
+    both.select("conn_id", "vote_prediction", "average_prediction").write.parquet(path)
+    return spark.read.parquet(path).where(F.col("vote_prediction") != F.col("average_prediction"))
 
 
 def forest_tree_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -213,6 +213,35 @@ def forest_tree_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fo.tree_summary(read_table(spark, tables_dir, "forest_nodes"))
 
 
+def forest_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each feature in the split gain of every stored forest.
+
+    Each split node adds its gain times its row count to its feature. Per
+    tree the feature sums are scaled to add up to 1, the tree shares are
+    averaged over the forest's trees, and the averages are scaled to add up
+    to 1 again. A node stored twice counts once. Everything is an aggregation
+    over the node table, which is bounded by the model size.
+    """
+    nodes = read_table(spark, tables_dir, "forest_nodes").select(
+        "model_id", "treeID", "nodeData.id", "nodeData.leftChild", "nodeData.gain",
+        "nodeData.rawCount", F.col("nodeData.split.featureIndex").alias("feature_index"),
+    ).dropDuplicates(["model_id", "treeID", "id"])
+    splits = nodes.where(F.col("leftChild") != -1).withColumn("w", F.col("gain") * F.col("rawCount"))
+    per_tree = splits.groupBy("model_id", "treeID", "feature_index").agg(F.sum("w").alias("w"))
+    tree_total = per_tree.groupBy("model_id", "treeID").agg(F.sum("w").alias("total"))
+    n_trees = nodes.groupBy("model_id").agg(F.countDistinct("treeID").alias("n_trees"))
+    shares = per_tree.join(tree_total, ["model_id", "treeID"]).where(F.col("total") > 0).select(
+        "model_id", "feature_index", (F.col("w") / F.col("total")).alias("share")
+    )
+    mean = shares.groupBy("model_id", "feature_index").agg(F.sum("share").alias("s")).join(n_trees, "model_id")
+    mean = mean.withColumn("m", F.col("s") / F.col("n_trees"))
+    model_total = mean.groupBy("model_id").agg(F.sum("m").alias("mt"))
+    return mean.join(model_total, "model_id").select(
+        "model_id", F.col("feature_index").cast("int").alias("feature_index"),
+        (F.col("m") / F.col("mt")).alias("importance"),
+    )
+
+
 # ------------------------------------------------------- joined reports
 
 
@@ -320,3 +349,19 @@ SELECT model_id, 'intercept' AS term, intercept AS value FROM logistic_models
 UNION ALL SELECT model_id, 'threshold', threshold FROM logistic_models
 UNION ALL SELECT model_id, unnest(features), unnest(coefficients) FROM logistic_models
 """
+
+FOREST_FEATURE_IMPORTANCE_SQL = """
+WITH n AS (SELECT DISTINCT ON (model_id, treeID, nodeData.id)
+                  model_id, treeID, nodeData.leftChild AS left_child, nodeData.gain AS gain,
+                  nodeData.rawCount AS raw_count, nodeData.split.featureIndex AS feature_index
+           FROM forest_nodes),
+t AS (SELECT model_id, treeID, feature_index, sum(gain * raw_count) AS w
+      FROM n WHERE left_child <> -1 GROUP BY ALL),
+s AS (SELECT model_id, feature_index, w / sum(w) OVER (PARTITION BY model_id, treeID) AS share FROM t),
+k AS (SELECT model_id, count(DISTINCT treeID) AS n_trees FROM n GROUP BY model_id),
+m AS (SELECT s.model_id, feature_index, sum(share) / any_value(k.n_trees) AS m
+      FROM s JOIN k USING (model_id) GROUP BY s.model_id, feature_index)
+SELECT model_id, CAST(feature_index AS INTEGER) AS feature_index,
+       m / sum(m) OVER (PARTITION BY model_id) AS importance
+FROM m
+"""

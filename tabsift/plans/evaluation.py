@@ -12,11 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabsift.functions.numbers import ratio_or_null
+from tabsift.functions.numbers import f1_from_counts, ratio_or_null
 from tabsift.operators import binary_metrics as bm
 from tabsift.operators import curves
 from tabsift.operators import multiclass_metrics as mm
 from tabsift.operators.encoding import decode
+from tabsift.sources.records import current_exams
 from tabsift.sources.tables import read_table
 
 LABEL_DICTIONARY = "conn-2026-05"
@@ -149,6 +150,57 @@ def threshold_tuning_by_model(
     )
 
 
+def threshold_stability_by_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Best F1 threshold of each binary model per split and exam cohort.
+
+    Beside each cohort's own best threshold (highest wins ties) stand the
+    threshold that is best over the whole split and the F1 that threshold
+    gives inside the cohort. A large ``f1_gap`` means one threshold does not
+    serve every cohort.
+
+    Each scored pair takes the cohort of its exam's current version, by a
+    join on exam_id (spread evenly, so no hot key). The cohort curves are
+    the same exact range-split running counts as the split curves, with the
+    cohort as one more group key. The F1 at the split threshold is read off
+    the cohort curve in the same aggregation: the counts at a cut ``t`` are
+    those of the lowest cohort score at or above ``t`` (none: nothing is
+    predicted 1), so the pairs are not scanned again.
+    """
+    by = ("model_id", "split", "cohort")
+    cohorts = current_exams(read_table(spark, tables_dir, "exam_scores")).select("exam_id", "cohort")
+    pairs = _scored_pairs(spark, tables_dir).join(cohorts, "exam_id")
+    cum = curves.cumulative_counts(
+        curves.score_counts(pairs, by=by), by=by, boundary_scores=_raw_scores(spark, tables_dir)
+    )
+    overall = curves.best_threshold(curves.f1_curve(_cumulative(spark, tables_dir))).select(
+        "model_id", "split", F.col("threshold").alias("overall_threshold")
+    )
+    tp, fp = F.col("tp"), F.col("fp")
+    reached = F.col("threshold") >= F.col("overall_threshold")
+    picked = (
+        cum.join(overall, ["model_id", "split"], "left")
+        .withColumn("f1", f1_from_counts(tp, fp, F.col("P") - tp))
+        .groupBy(*by)
+        .agg(
+            F.max(F.struct("f1", "threshold")).alias("_b"),
+            F.min(F.when(reached, F.struct("threshold", "tp", "fp"))).alias("_o"),
+            F.first("overall_threshold").alias("overall_threshold"),
+            F.first("P").alias("P"),
+        )
+    )
+    tp_o = F.coalesce(F.col("_o.tp"), F.lit(0))
+    fp_o = F.coalesce(F.col("_o.fp"), F.lit(0))
+    at_overall = f1_from_counts(tp_o, fp_o, F.col("P") - tp_o)
+    return picked.select(
+        *by,
+        F.col("_b.threshold").alias("threshold"),
+        F.col("_b.f1").alias("f1"),
+        "overall_threshold",
+        at_overall.alias("f1_at_overall"),
+        (F.col("_b.f1") - at_overall).alias("f1_gap"),
+    )
+
+
 # ------------------------------------------------------------- multiclass
 
 
@@ -478,3 +530,35 @@ SELECT model_id, split, CAST(least(floor(probability * 10), 9) AS INTEGER) AS de
        avg(probability) AS mean_probability, avg(label) AS pass_rate
 FROM ({_BINARY_SCORES}) GROUP BY ALL
 """
+
+THRESHOLD_STABILITY_BY_COHORT_SQL = f"""
+WITH s AS ({_BINARY_SCORES}),
+cur AS (SELECT exam_id, arg_max(cohort, updated_at) AS cohort FROM exam_scores GROUP BY exam_id),
+sc AS (SELECT s.*, cur.cohort FROM s JOIN cur USING (exam_id)),
+g AS (SELECT model_id, split, cohort, probability AS threshold,
+             count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label = 0) AS neg
+      FROM sc GROUP BY model_id, split, cohort, probability),
+c AS (SELECT model_id, split, cohort, threshold,
+             sum(pos) OVER (PARTITION BY model_id, split, cohort ORDER BY threshold DESC
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS tp,
+             sum(neg) OVER (PARTITION BY model_id, split, cohort ORDER BY threshold DESC
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS fp,
+             sum(pos) OVER (PARTITION BY model_id, split, cohort) AS p_all
+      FROM g),
+own AS (SELECT model_id, split, cohort, threshold, f1 FROM (
+          SELECT *, 2.0 * tp / (tp + p_all + fp) AS f1,
+                 row_number() OVER (PARTITION BY model_id, split, cohort
+                                    ORDER BY 2.0 * tp / (tp + p_all + fp) DESC, threshold DESC) AS k
+          FROM c) WHERE k = 1),
+ov AS (SELECT model_id, split, threshold AS overall_threshold FROM ({BEST_THRESHOLD_SQL})),
+cut AS (SELECT sc.model_id, sc.split, sc.cohort, ov.overall_threshold,
+              count(*) FILTER (WHERE sc.probability >= ov.overall_threshold AND sc.label = 1) AS tp,
+              count(*) FILTER (WHERE sc.probability >= ov.overall_threshold AND sc.label = 0) AS fp,
+              count(*) FILTER (WHERE sc.probability < ov.overall_threshold AND sc.label = 1) AS fn
+       FROM sc JOIN ov USING (model_id, split) GROUP BY ALL),
+atf AS (SELECT *, CASE WHEN 2 * tp + fp + fn = 0 THEN 0.0 ELSE 2.0 * tp / (2 * tp + fp + fn) END AS f1o
+        FROM cut)
+SELECT own.model_id, own.split, own.cohort, own.threshold, own.f1, atf.overall_threshold,
+       atf.f1o AS f1_at_overall, own.f1 - atf.f1o AS f1_gap
+FROM own JOIN atf USING (model_id, split, cohort)
+"""

@@ -199,19 +199,24 @@ def vote(
 def average_vote(
     df: DataFrame, trees: dict[int, dict[int, dict]], features: Sequence[str], n_classes: int, out_col: str
 ) -> DataFrame:
-    """Add ``out_col``: the class with the highest mean leaf share over trees."""
+    """Add ``out_col``: the class with the highest mean leaf share over trees,
+    ties to the lowest class.
+
+    Each tree yields its leaf's share array; one ``transform`` over the class
+    indices sums the trees' shares per class. Writing the per-class sums out
+    as separate expressions instead would multiply the generated code by the
+    number of classes and push a large forest past the JVM's method size
+    limit, which turns off code generation for the whole stage.
+    """
     pcols = [f"_p{t}" for t in trees]
     staged = df.select(
         "*", *[tree_probabilities(tr, features, n_classes).alias(c) for c, tr in zip(pcols, trees.values())]
     )
     n = float(len(pcols))
-    means = [
-        F.expr("(0.0D + " + " + ".join(f"element_at(`{c}`, {k + 1})" for c in pcols) + f") / {_num(n)}")
-        for k in range(n_classes)
-    ]
-    pred = F.when(_any_null(features), F.lit(None).cast("double")).otherwise(
-        _argmax_lowest(means, [float(k) for k in range(n_classes)])
-    )
+    total = " + ".join(f"element_at(`{c}`, k)" for c in pcols)
+    means = F.expr(f"transform(sequence(1, {n_classes}), k -> (0.0D + {total}) / {_num(n)})")
+    best = (F.array_position(means, F.array_max(means)) - 1).cast("double")
+    pred = F.when(_any_null(features), F.lit(None).cast("double")).otherwise(best)
     return staged.select(*df.columns, pred.alias(out_col))
 
 

@@ -308,6 +308,65 @@ def calibration_by_decile(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# Empty score bins count as this share, so the stability index stays finite.
+DRIFT_SHARE_FLOOR = 1e-4
+
+
+def _decile_shares(scored: DataFrame, by: tuple[str, ...]) -> DataFrame:
+    """Per group: ``n`` scores and the 10-element array of their decile shares."""
+    decile = F.least(F.floor(F.col("probability") * 10), F.lit(9))
+    counts = [F.count_if(decile == i).alias(f"_d{i}") for i in range(10)]
+    n = F.col("n")
+    return scored.groupBy(*by).agg(F.count("*").alias("n"), *counts).select(
+        *by, "n", F.array(*[F.col(f"_d{i}") / n for i in range(10)]).alias("shares")
+    )
+
+
+def score_drift_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Population stability index of each binary model's scores per split and scoring day.
+
+    The expected distribution is the model's train-split probabilities; every
+    other split is compared with it day by day (``to_date(scored_at)``) over
+    the ten deciles of the probability range (1.0 joins decile 9). The index
+    is ``sum((a - e) * ln(a / e))`` over the deciles, with both shares floored
+    at ``DRIFT_SHARE_FLOOR``; it is null for a model with no train scores.
+    Unlabelled scores count too: drift needs no labels.
+
+    Both distributions are single aggregations with ten conditional counts,
+    combined map-side, so a model that holds most rows is never gathered in
+    one task. The expected side has one row per model and the join to it is
+    on model_id.
+    """
+    scored = (
+        read_table(spark, tables_dir, "exam_predictions")
+        .where(F.col("probability").isNotNull())
+        .select("model_id", "exam_id", "split", "probability", "scored_at")
+        .distinct()
+    )
+    expected = _decile_shares(scored.where(F.col("split") == "train"), ("model_id",)).select(
+        "model_id", F.col("shares").alias("expected")
+    )
+    actual = _decile_shares(
+        scored.where(F.col("split") != "train").withColumn("scored_day", F.to_date("scored_at")),
+        ("model_id", "split", "scored_day"),
+    )
+    floor = F.lit(DRIFT_SHARE_FLOOR)
+    psi = F.aggregate(
+        F.arrays_zip("shares", "expected"),
+        F.lit(0.0),
+        lambda acc, z: acc
+        + (F.greatest(z["shares"], floor) - F.greatest(z["expected"], floor))
+        * F.ln(F.greatest(z["shares"], floor) / F.greatest(z["expected"], floor)),
+    )
+    return actual.join(expected, "model_id", "left").select(
+        "model_id",
+        "split",
+        "scored_day",
+        "n",
+        F.when(F.col("expected").isNotNull(), psi).alias("psi"),
+    )
+
+
 # ------------------------------------------------------------- SQL statements
 #
 # The same results stated in plain SQL over the input tables (registered as
@@ -562,3 +621,28 @@ SELECT own.model_id, own.split, own.cohort, own.threshold, own.f1, atf.overall_t
        atf.f1o AS f1_at_overall, own.f1 - atf.f1o AS f1_gap
 FROM own JOIN atf USING (model_id, split, cohort)
 """
+
+
+SCORE_DRIFT_BY_DAY_SQL = """
+WITH s AS (SELECT DISTINCT model_id, exam_id, split, probability, scored_at
+           FROM exam_predictions WHERE probability IS NOT NULL),
+b AS (SELECT model_id, split, CAST(scored_at AS DATE) AS scored_day,
+             CAST(least(floor(probability * 10), 9) AS INTEGER) AS decile FROM s),
+ref AS (SELECT model_id, decile, count(*) / sum(count(*)) OVER (PARTITION BY model_id) AS e
+        FROM b WHERE split = 'train' GROUP BY model_id, decile),
+cur AS (SELECT model_id, split, scored_day, decile, count(*) AS k
+        FROM b WHERE split <> 'train' GROUP BY ALL),
+tot AS (SELECT model_id, split, scored_day, sum(k) AS n FROM cur GROUP BY ALL),
+grid AS (SELECT t.*, d.range AS decile FROM tot t CROSS JOIN range(10) d),
+has_ref AS (SELECT DISTINCT model_id FROM ref),
+terms AS (SELECT g.model_id, g.split, g.scored_day, g.n,
+                 greatest(coalesce(c.k, 0) / g.n, 0.0001) AS a,
+                 greatest(coalesce(r.e, 0), 0.0001) AS e
+          FROM grid g
+          LEFT JOIN cur c USING (model_id, split, scored_day, decile)
+          LEFT JOIN ref r USING (model_id, decile))
+SELECT t.model_id, t.split, t.scored_day, t.n,
+       CASE WHEN h.model_id IS NOT NULL THEN sum((t.a - t.e) * ln(t.a / t.e)) END AS psi
+FROM terms t LEFT JOIN has_ref h USING (model_id)
+GROUP BY t.model_id, t.split, t.scored_day, t.n, h.model_id
+"""

@@ -14,17 +14,21 @@ BROADCAST_ROW_LIMIT = 200_000
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for intermediate tables, models and streaming state.
 
-    It is ``spark.checkpoint.dir`` when the cluster names one, else the
-    context's checkpoint folder, else the warehouse folder
-    (``spark.sql.warehouse.dir``), which a cluster keeps on shared storage.
-    Jobs write under it so that a lost executor never loses data a later
-    stage needs.
+    It is ``spark.checkpoint.dir`` when the session names one, else the
+    context's checkpoint folder. Only a local session may do without either:
+    it then works under its warehouse folder. A cluster without a named folder
+    is refused, because each machine would write to its own disk and later
+    reads would miss those files.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir") + "/_tabsift_work"
+        on_local_disk = root.startswith("file:") or "://" not in root
+        if on_local_disk and not spark.sparkContext.master.split("[")[0] == "local":
+            raise ValueError(
+                "set spark.checkpoint.dir to a folder that all executors share: "
+                f"{root} is on each machine's own disk"
+            )
     return root.rstrip("/")
 
 
@@ -33,6 +37,17 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/tabsift/{name}-{uuid.uuid4().hex}"
 
 
+def write_and_read(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new shared work folder and read it back.
+
+    Cuts the lineage: later steps reread the files instead of computing the
+    input again, and a lost executor loses nothing that they need.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast ``df`` only when it has at most ``limit`` rows.
 

@@ -10,7 +10,8 @@ is confirmed on the full sets, and linked documents form groups.
 Pairs within a large group are not listed. Each band's bucket first compares
 its members with one leader, the member with the fewest shingles of its own.
 Only members that are then still apart from the bucket's main group are
-compared with the others, unless their own shingles already rule a link out.
+compared with the others, unless their own shingles, and what they share with
+the leader, already rule a link out.
 """
 
 from __future__ import annotations
@@ -101,26 +102,28 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _may_link(a: str, b: str) -> F.Column:
-    """Whether sizes and own shingles leave room for a similarity of 0.75.
-
-    The common part is at most the smaller set, and at most what either set
-    has beyond the shingles that no other document holds.
-    """
-    common = F.least(f"{a}.n", f"{b}.n", F.expr(f"{a}.n - {a}.own"), F.expr(f"{b}.n - {b}.own"))
-    union = F.col(f"{a}.n") + F.col(f"{b}.n") - common
+def _alike(common: F.Column, a: F.Column | str, b: F.Column | str) -> F.Column:
+    """Whether sets of sizes a and b with so many common shingles are 0.75 alike."""
+    union = F.col(a) + F.col(b) - common
     return 100 * common >= PERCENT_ALIKE * union
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs whose full sets are alike, as links ``a, b``."""
+def _most_common() -> F.Column:
+    """The most shingles that x and y can share, as far as sizes and own ones tell."""
+    return F.least("x.n", "y.n", F.expr("x.n - x.own"), F.expr("y.n - y.own"))
+
+
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Common shingles of each pair ``a, b``, and whether the pair is linked."""
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a"))
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b"))
-    common = F.size(F.array_intersect("of_a", "of_b"))
     return (
         pairs.join(left, "a").join(right, "b")
-        .where(100 * common >= PERCENT_ALIKE * (F.size("of_a") + F.size("of_b") - common))
-        .select("a", "b")
+        .select(
+            "a", "b", F.size("of_a").alias("n_a"), F.size("of_b").alias("n_b"),
+            F.size(F.array_intersect("of_a", "of_b")).alias("common"),
+        )
+        .select("a", "b", "common", _alike(F.col("common"), "n_a", "n_b").alias("linked"))
     )
 
 
@@ -152,17 +155,25 @@ def _links(texts: DataFrame, nodes: DataFrame) -> DataFrame:
     leaders = members.groupBy("key").agg(
         F.min(F.struct((F.col("own") / F.col("n")).alias("share"), "id", "n", "own")).alias("l")
     ).select("key", "l.id", "l.n", "l.own")
-    pairs = (
+    led = (
         members.alias("x").join(leaders.alias("y"), "key")
-        .where((F.col("x.id") != F.col("y.id")) & _may_link("x", "y"))
-        .select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b"))
+        .select("key", "x.id", "x.n", "x.own", F.col("y.id").alias("leader"),
+                _alike(_most_common(), "x.n", "y.n").alias("possible"))
     )
-    links = write_and_read(_confirmed(pairs.distinct(), sets), "near_links")
+    pairs = led.where("possible and id <> leader").select(F.col("id").alias("a"), F.col("leader").alias("b"))
+    compared = write_and_read(_compared(pairs.distinct(), sets), "compared")
+    links = compared.where("linked").select("a", "b")
     grouped = connected_components(links)
 
+    # What a member shares with its leader bounds what it shares with others.
+    with_leader = compared.select(F.col("a").alias("id"), F.col("b").alias("leader"), "common")
     placed = (
-        members.join(grouped, F.col("id") == F.col("node"), "left")
-        .select("key", "id", "n", "own", F.coalesce("component", "id").alias("component"))
+        led.join(with_leader, ["id", "leader"], "left")
+        .join(grouped, F.col("id") == F.col("node"), "left")
+        .select(
+            "key", "id", "n", "own", F.coalesce("component", "id").alias("component"),
+            F.when(F.col("id") == F.col("leader"), F.col("n")).otherwise(F.col("common")).alias("inside"),
+        )
     )
     split = (
         placed.groupBy("key")
@@ -175,12 +186,20 @@ def _links(texts: DataFrame, nodes: DataFrame) -> DataFrame:
         .groupBy("key").agg(F.max_by("component", F.struct("size", "component")).alias("main"))
     )
     apart = placed.join(main, "key").where("component <> main").drop("main")
+    outside = F.greatest(F.lit(0), F.expr("least(x.n - x.inside - x.own, y.n - y.inside - y.own)"))
+    by_leader = F.when(
+        F.col("x.inside").isNotNull() & F.col("y.inside").isNotNull(),
+        F.least("x.inside", "y.inside") + outside,
+    )
     rest = (
         apart.alias("x").join(placed.alias("y"), "key")
-        .where((F.col("x.component") != F.col("y.component")) & _may_link("x", "y"))
+        .where(
+            (F.col("x.component") != F.col("y.component"))
+            & _alike(F.least(_most_common(), by_leader), "x.n", "y.n")
+        )
         .select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b"))
     )
-    late = write_and_read(_confirmed(rest.distinct(), sets), "late_links")
+    late = write_and_read(_compared(rest.distinct(), sets).where("linked").select("a", "b"), "late_links")
     if late.isEmpty():
         return grouped
     return connected_components(links.union(late))

@@ -36,7 +36,7 @@ PLAIN = regex.compile(r"[!-~À-ɏ]+")
 CACHED_WORDS = 400_000
 
 
-def _byte_letters() -> dict[int, str]:
+def byte_letters() -> dict[int, str]:
     """The visible letter that stands for each byte in byte-level vocabularies."""
     visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
     hidden = [b for b in range(256) if b not in visible]
@@ -53,7 +53,7 @@ class WordTokens(dict):
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.letters = _byte_letters()
+        self.letters = byte_letters()
         self.parts: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:

@@ -17,7 +17,7 @@ from tabsift.functions.buckets import holdout_label
 from tabsift.operators import encoding as enc
 from tabsift.operators.guards import require_non_null as _require_non_null
 from tabsift.schemas import CONN_CATEGORICAL, CONN_FEATURES, CONN_LABEL, DICTIONARY_COLUMNS, EXAM_FEATURES
-from tabsift.session import path_exists, work_dir
+from tabsift.session import path_exists, work_dir, write_and_read
 from tabsift.sources.records import current_exams, first_deliveries, pick_version
 from tabsift.sources.tables import read_table
 
@@ -62,31 +62,42 @@ def exam_scores_upsert(spark: SparkSession, tables_dir: str, target: str | None
     return current_exams(spark.read.parquet(target), count_as="n_versions")
 
 
-def conn_records_dedup_load(
-    spark: SparkSession, tables_dir: str, target: str | None = None, n_files: int = 8
-) -> DataFrame:
-    """One row per connection (its first delivery), written by capture date.
+def conn_records_dedup_load(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """One row per connection (its first delivery), merged into a table by capture date.
 
-    The write overwrites only the capture dates present in the input, so late
-    deliveries touch their own date and a rerun changes nothing. Rows are
-    range-partitioned by (capture_date, conn_id) before the write, which
-    spreads a hot day over several tasks.
+    Only the capture dates in the input are read and written again. Their
+    stored connections stay, and each row keeps the times of its deliveries,
+    so a late delivery is counted once and a rerun changes nothing. The merged
+    rows are written elsewhere first, because a table cannot be read while its
+    partitions are replaced.
     """
     target = target or work_dir(spark, "conn_records_by_day")
     conn = read_table(spark, tables_dir, "conn_records")
-    first = first_deliveries(conn, count_as="n_deliveries").withColumn(
-        "capture_date", F.to_date("captured_at")
+    merged = (
+        first_deliveries(conn)
+        .join(conn.groupBy("conn_id").agg(F.collect_set("ingested_at").alias("delivered_at")), "conn_id")
+        .withColumn("capture_date", F.to_date("captured_at"))
     )
+    if path_exists(spark, target):
+        merged = write_and_read(merged, "conn_deliveries")
+        stored = spark.read.schema(merged.schema).parquet(target)
+        same_days = stored.join(merged.select("capture_date").distinct(), "capture_date", "left_semi")
+        both = merged.unionByName(same_days)
+        times = both.select("conn_id", F.explode("delivered_at").alias("at")).groupBy("conn_id").agg(
+            F.collect_set("at").alias("delivered_at")
+        )
+        first = first_deliveries(both.drop("delivered_at"))
+        merged = write_and_read(first.join(times, "conn_id").select(merged.columns), "conn_merged")
     (
-        first.repartitionByRange(n_files, "capture_date", "conn_id")
+        merged.repartitionByRange("capture_date", "conn_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("capture_date")
         .parquet(target)
     )
-    out = spark.read.parquet(target)
-    cols = [c for c in conn.columns] + ["capture_date", "n_deliveries"]
-    return out.select(*[F.col(c).cast("date") if c == "capture_date" else F.col(c) for c in cols])
+    return spark.read.schema(merged.schema).parquet(target).select(
+        *conn.columns, "capture_date", F.size("delivered_at").cast("long").alias("n_deliveries")
+    )
 
 
 # ------------------------------------------------------------ exam tables
@@ -97,9 +108,17 @@ def require_non_null(
     tables_dir: str,
     required: tuple[str, ...] = ("score1", "score2", "result"),
     strict: bool = False,
+    quarantine: str | None = None,
 ) -> DataFrame:
-    """Current exams with no null in the required columns."""
-    good, _ = _require_non_null(current_exams(read_table(spark, tables_dir, "exam_scores")), required, strict)
+    """Current exams with no null in the required columns.
+
+    The others are written to the folder ``quarantine`` with the name of a
+    null column. In strict mode they fail the job instead.
+    """
+    exams = write_and_read(current_exams(read_table(spark, tables_dir, "exam_scores")), "current_exams")
+    good, rejected = _require_non_null(exams, required, strict)
+    if not strict:
+        rejected.write.mode("overwrite").parquet(quarantine or work_dir(spark, "exam_quarantine"))
     return good
 
 

@@ -7,7 +7,7 @@ put it into one task. Instead:
 
 1. scores are counted per ``(group, score)`` (ties collapse map-side);
 2. the distinct scores are cut into score ranges at approximate quantiles
-   of the whole table (a few hundred literal boundaries);
+   of the whole table, the more ranges the more distinct scores there are;
 3. per ``(group, range)`` totals are summed, and a window over those small
    range rows gives each range the counts of all higher ranges;
 4. running sums inside each ``(group, range)`` plus that offset give exact
@@ -28,7 +28,10 @@ from pyspark.sql import functions as F
 from tabsift.functions.numbers import f1_from_counts, ratio_or_null
 
 BY = ("model_id", "split")
-N_RANGES = 256
+# Distinct scores that one range holds, on average.
+RANGE_SCORES = 50_000
+# Ranges at least, so that small inputs are also shared between tasks.
+MIN_RANGES = 16
 
 
 def score_counts(
@@ -43,14 +46,19 @@ def score_counts(
     )
 
 
-def _score_ranges(counts: DataFrame, n_ranges: int, boundary_scores: DataFrame | None) -> DataFrame:
+def _score_ranges(counts: DataFrame, n_ranges: int | None, boundary_scores: DataFrame | None) -> DataFrame:
     """Add ``_range``: an ascending range index of ``threshold``.
 
     Boundaries are approximate quantiles of ``boundary_scores.threshold``
     (by default the counted scores). Passing the raw score column of the
     source table makes this one map-side scan instead of a second
-    evaluation of the counting plan.
+    evaluation of the counting plan. Without ``n_ranges`` their number follows
+    from the number of distinct scores.
     """
+    if n_ranges is None:
+        scores = counts if boundary_scores is None else boundary_scores
+        distinct = scores.agg(F.approx_count_distinct("threshold")).first()[0]
+        n_ranges = max(MIN_RANGES, -(-distinct // RANGE_SCORES))
     probs = [i / n_ranges for i in range(1, n_ranges)]
     src = counts if boundary_scores is None else boundary_scores
     cuts = src.approxQuantile("threshold", probs, 1.0 / (4 * n_ranges)) if n_ranges > 1 else []
@@ -66,7 +74,7 @@ def _score_ranges(counts: DataFrame, n_ranges: int, boundary_scores: DataFrame |
 def cumulative_counts(
     counts: DataFrame,
     by: Sequence[str] = BY,
-    n_ranges: int = N_RANGES,
+    n_ranges: int | None = None,
     boundary_scores: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``tp, fp`` (positives and negatives at score >= threshold) and the
@@ -115,9 +123,24 @@ def max_f1(curve: DataFrame, by: Sequence[str] = BY) -> DataFrame:
     return curve.groupBy(*by).agg(F.max("f1").alias("max_f1"))
 
 
-def best_threshold(curve: DataFrame, by: Sequence[str] = BY) -> DataFrame:
+def exact_f1(tp: F.Column, fp: F.Column, positives: F.Column) -> F.Column:
+    """F1 as a decimal with 23 places, to compare thresholds by.
+
+    Different fractions of up to 10^11 rows stay different, and equal ones equal.
+    """
+    whole = "decimal(13,0)"
+    scaled = (tp * 2).cast(whole) * F.lit(10**12).cast(whole)
+    return F.coalesce(F.try_divide(scaled, (tp + fp + positives).cast(whole)), F.lit(0).cast("decimal(38,11)"))
+
+
+def best_threshold(cumulative: DataFrame, by: Sequence[str] = BY) -> DataFrame:
     """The threshold with the highest F1 per group; the highest threshold wins ties."""
-    best = curve.groupBy(*by).agg(F.max(F.struct("f1", "threshold")).alias("_b"))
+    tp, fp = F.col("tp"), F.col("fp")
+    rated = F.struct(
+        exact_f1(tp, fp, F.col("P")).alias("rate"), "threshold",
+        f1_from_counts(tp, fp, F.col("P") - tp).alias("f1"),
+    )
+    best = cumulative.groupBy(*by).agg(F.max(rated).alias("_b"))
     return best.select(*by, F.col("_b.threshold").alias("threshold"), F.col("_b.f1").alias("f1"))
 
 
@@ -169,7 +192,7 @@ def curve_summary(cumulative: DataFrame, by: Sequence[str] = BY) -> DataFrame:
         F.sum(term).alias("_area"),
         F.sum(pos).alias("_P"),
         F.sum(neg).alias("_N"),
-        F.max(F.struct(f1.alias("f1"), F.col("threshold"))).alias("_b"),
+        F.max(F.struct(exact_f1(tp, fp, F.col("P")).alias("rate"), "threshold", f1.alias("f1"))).alias("_b"),
     )
     den = F.col("_P").cast("double") * F.col("_N").cast("double") * 2
     return agg.select(
@@ -184,16 +207,16 @@ def _bins(cumulative: DataFrame, by: Sequence[str], max_points: int) -> DataFram
     """Add ``_bin``: consecutive score ranges of about equal row counts.
 
     Groups with at most ``max_points`` distinct scores keep one bin per score.
+    In others the top score has a bin of its own.
     """
     per_group = cumulative.groupBy(*by).agg(F.count("*").alias("_d"))
     above = F.col("tp") + F.col("fp") - F.col("pos") - F.col("neg")
     total = F.col("P") + F.col("N")
-    by_rows = F.floor(above.cast("decimal(38,0)") * max_points / total).cast("bigint")
+    by_rows = F.floor(above.cast("decimal(20,0)") * (max_points - 1) / total).cast("bigint")
     return cumulative.join(per_group, list(by)).withColumn(
         "_bin",
-        F.when(F.col("_d") <= max_points, F.col("threshold").cast("string")).otherwise(
-            by_rows.cast("string")
-        ),
+        F.when(F.col("_d") <= max_points, F.col("threshold").cast("string"))
+        .when(above == 0, F.lit("top")).otherwise(by_rows.cast("string")),
     )
 
 
@@ -206,13 +229,10 @@ def roc_auc_binned(cumulative: DataFrame, by: Sequence[str] = BY, max_points: in
 
 
 def f1_curve_binned(cumulative: DataFrame, by: Sequence[str] = BY, max_points: int = 1000) -> DataFrame:
-    """At most ``max_points`` thresholds per group: the highest score of each
-    bin (so the top score is always there), with its exact F1."""
-    curve = _bins(cumulative, by, max_points).withColumn(
-        "f1", f1_from_counts(F.col("tp"), F.col("fp"), F.col("P") - F.col("tp"))
-    )
-    picked = curve.groupBy(*by, "_bin").agg(F.max(F.struct("threshold", "f1")).alias("_p"))
-    return picked.select(*by, F.col("_p.threshold").alias("threshold"), F.col("_p.f1").alias("f1"))
+    """At most ``max_points`` thresholds per group with their exact F1: the top
+    score, and of each bin the score with the highest F1. So the maximum of the
+    curve is the exact one."""
+    return best_threshold(_bins(cumulative, by, max_points), [*by, "_bin"]).drop("_bin")
 
 
 def counts_at_threshold(

@@ -82,7 +82,7 @@ def max_f1(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def best_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The max-F1 threshold per model and split; the highest wins ties."""
-    return curves.best_threshold(curves.f1_curve(_cumulative(spark, tables_dir)))
+    return curves.best_threshold(_cumulative(spark, tables_dir))
 
 
 def roc_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,9 +134,7 @@ def threshold_tuning_by_model(
     cum = curves.cumulative_counts(
         curves.score_counts(train), boundary_scores=_raw_scores(spark, tables_dir, "train")
     )
-    best = curves.best_threshold(
-        curves.f1_curve(cum.where((F.col("P") > 0) & (F.col("N") > 0)))
-    ).select("model_id", "threshold", F.col("f1").alias("train_f1"))
+    best = curves.best_threshold(cum.where((F.col("P") > 0) & (F.col("N") > 0))).select("model_id", "threshold", F.col("f1").alias("train_f1"))
     validation = pairs.where(F.col("split") == "validation")
     counts = curves.counts_at_threshold(validation, best, ("model_id",), inclusive=inclusive)
     return best.join(counts, "model_id", "left").select(
@@ -172,7 +170,7 @@ def threshold_stability_by_cohort(spark: SparkSession, tables_dir: str) -> DataF
     cum = curves.cumulative_counts(
         curves.score_counts(pairs, by=by), by=by, boundary_scores=_raw_scores(spark, tables_dir)
     )
-    overall = curves.best_threshold(curves.f1_curve(_cumulative(spark, tables_dir))).select(
+    overall = curves.best_threshold(_cumulative(spark, tables_dir)).select(
         "model_id", "split", F.col("threshold").alias("overall_threshold")
     )
     tp, fp = F.col("tp"), F.col("fp")

@@ -39,7 +39,7 @@ def test_best_threshold_prefers_the_highest_of_equal_f1(spark):
     rows = [("m", i, "v", s, 1.0, y) for i, (s, y) in enumerate([(0.9, 1.0), (0.8, 0.0), (0.7, 0.0), (0.6, 1.0)])]
     rows += [("m", 0, "v", 0.9, 1.0, 1.0), ("m", 9, "v", 0.5, 0.0, None)]  # a repeat and an unlabelled row
     cum = _curve(_binary(spark, rows))
-    best = curves.best_threshold(curves.f1_curve(cum)).first()
+    best = curves.best_threshold(cum).first()
     assert best["threshold"] == 0.9
     assert best["f1"] == pytest.approx(2 / 3)
     assert curves.roc_auc(cum).first()["auc"] == pytest.approx(0.5)

@@ -38,7 +38,7 @@ from tabsift.plans.dictionaries import saved_dictionary
 from tabsift.plans.ingest import CONN_COLUMNS
 from tabsift.plans.scoring import CONN_DICTIONARY, CONN_FOREST, MODEL_COLUMNS, score_connections
 from tabsift.schemas import CONN_FEATURES, EXAM_FEATURES
-from tabsift.session import broadcast_if_small, is_directory, path_exists, work_dir
+from tabsift.session import is_directory, path_exists, work_dir
 from tabsift.functions.text import strip_trailing_cr
 from tabsift.sources.tables import read_table
 
@@ -48,14 +48,17 @@ BATCH = "batch_id"
 # ------------------------------------------------------------- plumbing
 
 
-def table_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+def table_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """A file stream over the Parquet files at ``path``, under their own schema.
 
     ``path`` is a folder of Parquet files (new files become new input) or a
-    single file, which is streamed as the only match of its folder.
+    single file, which is streamed as the only match of its folder. A batch
+    takes all files that have arrived, or ``files_per_batch`` at most.
     """
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if not is_directory(spark, path):
         folder, _, name = path.rstrip("/").rpartition("/")
         reader, path = reader.option("pathGlobFilter", name), folder
@@ -81,7 +84,7 @@ def run_until_caught_up(stream: DataFrame, handle: Callable[[DataFrame, int], No
 
 
 def read_batches(spark: SparkSession, target: str, ddl: str) -> DataFrame:
-    """All batch folders of an append table (columns as in ``ddl``), without the batch id."""
+    """All rows of a table that a stream keeps (columns as in ``ddl``), without the batch id."""
     schema = StructType.fromDDL(ddl)
     if not path_exists(spark, target):
         return spark.createDataFrame([], schema)
@@ -112,21 +115,23 @@ def read_current(spark: SparkSession, target: str, keys: list[str], ddl: str,
 
 def score_connection_stream(stream: DataFrame, trees, dictionary: DataFrame, target: str,
                             checkpoint: str) -> None:
-    """Score each connection of ``stream`` once, from the first delivery seen.
+    """Keep each connection's score, from its delivery with the lowest ``ingested_at``.
 
-    Re-deliveries of a connection carry the same features, so dropping every
-    later row of a ``conn_id`` (the state store keeps one key per connection
-    across batches and restarts) gives the same scores as the earliest
-    delivery. Scoring is the batch forest vote, run inside each micro-batch.
+    The state store keeps that delivery for each connection. When an earlier
+    one arrives later, its score becomes the new value of the connection.
+    Scoring is the batch forest vote, run inside each micro-batch.
     """
-    dictionary = broadcast_if_small(dictionary.cache())
-    firsts = stream.select("conn_id", *CONN_FEATURES).dropDuplicates(["conn_id"])
+    firsts = (
+        stream.groupBy("conn_id")
+        .agg(F.min(F.struct("ingested_at", *CONN_FEATURES)).alias("v"))
+        .select("conn_id", *[F.col(f"v.{c}").alias(c) for c in CONN_FEATURES])
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         scored = score_connections(batch, trees, dictionary).select("conn_id", "prediction", "class_name")
         write_batch(scored, batch_id, target)
 
-    run_until_caught_up(firsts, handle, checkpoint)
+    run_until_caught_up(firsts, handle, checkpoint, output_mode="update")
 
 
 SCORED_CONN = "conn_id bigint, prediction double, class_name string"
@@ -142,7 +147,7 @@ def conn_stream_score(spark: SparkSession, tables_dir: str, target: str | None =
     dictionary = saved_dictionary(spark, tables_dir, CONN_DICTIONARY)
     stream = table_stream(spark, f"{tables_dir.rstrip('/')}/conn_records.parquet")
     score_connection_stream(stream, trees, dictionary, target, checkpoint)
-    return read_batches(spark, target, SCORED_CONN)
+    return read_current(spark, target, ["conn_id"], SCORED_CONN)
 
 
 SCORED_EXAM = "model_id string, exam_id bigint, probability double, prediction double"
@@ -276,21 +281,24 @@ def _labelled_pairs(stream: DataFrame) -> DataFrame:
     )
 
 
-def _upsert_counts(result: DataFrame, target: str, checkpoint: str) -> None:
-    run_until_caught_up(result, lambda b, i: write_batch(b, i, target), checkpoint, output_mode="update")
+def _keep_counts(result: DataFrame, target: str, checkpoint: str) -> None:
+    """Replace the small result table at each batch; a replayed batch writes the same."""
+    run_until_caught_up(
+        result, lambda batch, _: batch.write.mode("overwrite").parquet(target), checkpoint, output_mode="complete"
+    )
 
 
 CONFUSION = "model_id string, label double, prediction double, n bigint"
 
 
 def confusion_stream(stream: DataFrame, target: str, checkpoint: str) -> None:
-    """Running (label, prediction) counts per model; each batch upserts changed cells."""
+    """Running (label, prediction) counts per model; each batch renews the table."""
     counts = (
         _labelled_pairs(stream)
         .groupBy("model_id", "label", "prediction")
         .agg(F.count("*").alias("n"))
     )
-    _upsert_counts(counts, target, checkpoint)
+    _keep_counts(counts, target, checkpoint)
 
 
 def prediction_stream_confusion(spark: SparkSession, tables_dir: str, target: str | None = None,
@@ -301,7 +309,7 @@ def prediction_stream_confusion(spark: SparkSession, tables_dir: str, target: st
     checkpoint = checkpoint or f"{root}/checkpoint"
     confusion_stream(table_stream(spark, f"{tables_dir.rstrip('/')}/conn_predictions.parquet"),
                      target, checkpoint)
-    return read_current(spark, target, ["model_id", "label", "prediction"], CONFUSION)
+    return read_batches(spark, target, CONFUSION)
 
 
 HOURLY = "model_id string, window_start timestamp_ntz, n bigint, wrong bigint, error_rate double"
@@ -326,7 +334,7 @@ def hourly_error_stream(stream: DataFrame, target: str, checkpoint: str) -> None
             (F.col("wrong") / F.col("n")).alias("error_rate"),
         )
     )
-    _upsert_counts(hourly, target, checkpoint)
+    _keep_counts(hourly, target, checkpoint)
 
 
 def prediction_stream_hourly_error(spark: SparkSession, tables_dir: str, target: str | None = None,
@@ -337,7 +345,7 @@ def prediction_stream_hourly_error(spark: SparkSession, tables_dir: str, target:
     checkpoint = checkpoint or f"{root}/checkpoint"
     hourly_error_stream(table_stream(spark, f"{tables_dir.rstrip('/')}/conn_predictions.parquet"),
                         target, checkpoint)
-    return read_current(spark, target, ["model_id", "window_start"], HOURLY)
+    return read_batches(spark, target, HOURLY)
 
 
 # ------------------------------------------------------------- SQL statements

@@ -65,7 +65,7 @@ def test_conn_stream_scores_each_connection_once_across_restarts(spark, sf_small
     dictionary = scoring.saved_dictionary(spark, sf_small, scoring.CONN_DICTIONARY)
     _feed(paths, lambda: streams.score_connection_stream(
         streams.table_stream(spark, landing), trees, dictionary, target, ckpt))
-    got = streams.read_batches(spark, target, streams.SCORED_CONN)
+    got = streams.read_current(spark, target, ["conn_id"], streams.SCORED_CONN)
     assert got.count() == got.select("conn_id").distinct().count()
     want = scoring.conn_batch_score(spark, sf_small, os.path.join(scratch, "batch"))
     cols = ["conn_id", "prediction", "class_name"]
@@ -97,8 +97,8 @@ def test_monitoring_streams_count_each_pair_once_across_restarts(spark, sf_small
 
     _feed(paths, run)
     whole = streams.prediction_stream_confusion(spark, sf_small)
-    got = streams.read_current(spark, conf_t, ["model_id", "label", "prediction"], streams.CONFUSION)
+    got = streams.read_batches(spark, conf_t, streams.CONFUSION)
     assert rows_of_spark(got, whole.columns) == rows_of_spark(whole, whole.columns)
     whole_h = streams.prediction_stream_hourly_error(spark, sf_small)
-    got_h = streams.read_current(spark, hour_t, ["model_id", "window_start"], streams.HOURLY)
+    got_h = streams.read_batches(spark, hour_t, streams.HOURLY)
     assert rows_of_spark(got_h, whole_h.columns) == rows_of_spark(whole_h, whole_h.columns)

@@ -25,10 +25,6 @@ from pyspark.sql import functions as F
 from tabsift.operators.encoding import nominal_metadata
 from tabsift.session import work_dir
 
-MAX_NODES = 200_000
-# Spark ML trees are at most 30 levels deep.
-MAX_DEPTH = 30
-
 
 def fit_forest(
     df: DataFrame,
@@ -80,31 +76,32 @@ def fit_forest(
     return rf.fit(data)
 
 
-def node_table(spark: SparkSession, model: RandomForestClassificationModel, model_id: str) -> DataFrame:
+def node_table(
+    spark: SparkSession, model: RandomForestClassificationModel, model_id: str, path: str | None = None
+) -> DataFrame:
     """The fitted forest as ``model_id, treeID, nodeData`` rows.
 
-    The model is saved under the shared checkpoint folder and its node data
-    read back, which gives the same layout as stored forests.
+    The model is kept under ``path``: ``model`` for Spark ML, and ``nodes``
+    with the returned rows, in the layout of stored forests. Without a path a
+    new shared work folder is used. Saving over a kept forest fails.
     """
-    path = work_dir(spark, "forest")
-    model.write().save(path)
-    nodes = spark.read.parquet(f"{path}/data")
-    return nodes.select(F.lit(model_id).alias("model_id"), "treeID", "nodeData")
+    path = path or work_dir(spark, "forest")
+    model.write().save(f"{path}/model")
+    nodes = spark.read.parquet(f"{path}/model/data")
+    nodes.select(F.lit(model_id).alias("model_id"), "treeID", "nodeData").write.parquet(f"{path}/nodes")
+    return spark.read.parquet(f"{path}/nodes")
 
 
 def collect_trees(nodes: DataFrame, model_id: str) -> dict[int, dict[int, dict]]:
     """``{treeID: {node id: node}}`` of one model, read to the driver.
 
-    The node table grows with the model, not the data; a limit guards it.
+    The node table grows with the model, not the data.
     """
     rows = (
         nodes.where(F.col("model_id") == model_id)
         .select("treeID", "nodeData")
-        .limit(MAX_NODES + 1)
         .collect()
     )
-    if len(rows) > MAX_NODES:
-        raise ValueError(f"forest {model_id} has more than {MAX_NODES} nodes")
     trees: dict[int, dict[int, dict]] = {}
     for r in rows:
         nd = r["nodeData"].asDict(recursive=True)
@@ -246,7 +243,7 @@ def tree_summary(nodes: DataFrame) -> DataFrame:
     children = flat.select(
         *key, "id", F.explode(F.array("left", "right")).alias("child")
     ).where(F.col("child") != -1)
-    for _ in range(MAX_DEPTH + 1):
+    while True:
         nxt = frontier.join(children, [*key, "id"]).select(
             *key, F.col("child").alias("id"), (F.col("level") + 1).alias("level")
         )

@@ -99,12 +99,9 @@ def sigmoid(margin: Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
 
 
-def collect_models(models: DataFrame, limit: int = 10_000) -> list[T.Row]:
-    """Model rows to build scoring expressions from; bounded by the model count."""
-    rows = models.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} models; score them in groups")
-    return rows
+def collect_models(models: DataFrame) -> list[T.Row]:
+    """Model rows to build scoring expressions from; their number is that of the models."""
+    return models.collect()
 
 
 def score_with_models(

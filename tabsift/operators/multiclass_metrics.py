@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabsift.functions.numbers import f1_from_rates, ratio_or_null, ratio_or_zero
-from tabsift.session import broadcast_if_small
 
 BY = ("model_id", "split")
 
@@ -109,7 +108,7 @@ def class_report(counts: DataFrame, classes: DataFrame, by: Sequence[str] = BY)
         ratio_or_zero(tp, tp + fp).alias("precision"),
         ratio_or_zero(tp, tp + fn).alias("recall"),
     ).withColumn("f1", f1_from_rates(F.col("precision"), F.col("recall")))
-    names = broadcast_if_small(classes.select(F.col("code").alias("label"), "class_name"))
+    names = classes.select(F.col("code").alias("label"), "class_name")
     return rep.join(names, "label", "left").select(
         *by, "label", "class_name", "precision", "recall", "f1"
     )

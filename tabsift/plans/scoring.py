@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tabsift.operators import forest as fo
 from tabsift.operators import logistic as lo
@@ -68,7 +69,7 @@ def exam_batch_score(spark: SparkSession, tables_dir: str, target: str | None =
         _scorable_exams(spark, tables_dir), read_table(spark, tables_dir, "logistic_models")
     )
     scored.write.mode("overwrite").partitionBy("model_id").parquet(target)
-    return spark.read.parquet(target).select("model_id", "exam_id", "probability", "prediction")
+    return spark.read.schema(scored.schema).parquet(target)
 
 
 def save_table_models(spark: SparkSession, models: DataFrame, root: str, overwrite: bool = False) -> None:
@@ -77,9 +78,7 @@ def save_table_models(spark: SparkSession, models: DataFrame, root: str, overwri
     Saving over an existing model folder fails unless ``overwrite``; other
     folders under ``root`` are left alone.
     """
-    rows = models.select("model_id").distinct().limit(10_001).collect()
-    if len(rows) > 10_000:
-        raise ValueError("too many models for one save")
+    rows = models.select("model_id").distinct().collect()
     if not overwrite:
         taken = [r["model_id"] for r in rows if path_exists(spark, f"{root}/model_id={r['model_id']}")]
         if taken:
@@ -93,8 +92,13 @@ def save_table_models(spark: SparkSession, models: DataFrame, root: str, overwri
 
 
 def load_table_models(spark: SparkSession, root: str) -> DataFrame:
-    """The saved model rows, read back from their folders."""
-    return spark.read.parquet(root)
+    """The saved model rows, read back from their folders.
+
+    The id is text even where every folder name looks like a number.
+    """
+    schema = spark.read.parquet(root).schema
+    schema["model_id"].dataType = StringType()
+    return spark.read.schema(schema).parquet(root)
 
 
 def model_terms_of(models: DataFrame) -> DataFrame:

@@ -22,11 +22,11 @@ from tabsift.operators import curves
 from tabsift.operators import forest as fo
 from tabsift.operators import logistic as lo
 from tabsift.operators import multiclass_metrics as mm
-from tabsift.operators.encoding import arities, decode, encode
+from tabsift.operators.encoding import distinct_value_counts, decode, encode
 from tabsift.plans import ingest
 from tabsift.plans.records import complete_connections, connection_dictionaries, exam_examples
 from tabsift.schemas import CONN_CATEGORICAL, CONN_FEATURES, CONN_LABEL, DICTIONARY_COLUMNS, EXAM_FEATURES
-from tabsift.session import work_dir
+from tabsift.session import work_dir, write_and_read
 from tabsift.sources.tables import read_table
 
 
@@ -55,28 +55,49 @@ def logistic_objective_history(spark: SparkSession, tables_dir: str, reg_param:
     return lo.objective_history(spark, lo.fit_logistic(train, EXAM_FEATURES, "result", reg_param=reg_param))
 
 
-def _tree_table(spark: SparkSession, model, model_id: str) -> DataFrame:
-    nodes = fo.node_table(spark, model, model_id)
+def _tree_table(spark: SparkSession, model, model_id: str, path: str | None) -> DataFrame:
+    nodes = fo.node_table(spark, model, model_id, path)
     return fo.tree_summary(nodes).select(
         F.col("treeID").cast("int").alias("tree"), F.col("depth").cast("int"), F.col("n_nodes").cast("int")
     )
 
 
-def forest_fit_binary(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
-    """Two-tree forest on the exam training split; depth and size per tree."""
+def forest_fit_binary(
+    spark: SparkSession, tables_dir: str, seed: int = 42, model_path: str | None = None
+) -> DataFrame:
+    """Two-tree forest on the exam training split, kept under ``model_path``;
+    depth and size per tree."""
     train = _exam_train(spark, tables_dir)
     model = fo.fit_forest(train, EXAM_FEATURES, "result", num_trees=2, max_depth=5, seed=seed, num_classes=2)
-    return _tree_table(spark, model, "exam-forest")
+    return _tree_table(spark, model, "exam-forest", model_path)
 
 
 def _conn_training(spark: SparkSession, tables_dir: str):
-    examples = complete_connections(read_table(spark, tables_dir, "conn_records"))
-    dictionary = connection_dictionaries(examples).cache()
+    """Coded examples, their dictionary, and how many codes the non-test rows use.
+
+    Examples and dictionary are written once for all later steps. Values that
+    only test rows have get the highest codes, so the trainer need not know them.
+    """
+    examples = write_and_read(
+        complete_connections(read_table(spark, tables_dir, "conn_records")), "conn_examples"
+    )
+    dictionary = write_and_read(connection_dictionaries(examples), "conn_dictionary")
     coded = encode(examples, dictionary, DICTIONARY_COLUMNS, suffix="_code")
-    sizes = {r["col_name"]: int(r["arity"]) for r in arities(dictionary).collect()}
+    seen = distinct_value_counts(examples.where("split <> 'test'"), DICTIONARY_COLUMNS)
+    sizes = {r["col_name"]: int(r["arity"]) for r in seen.collect()}
     return coded, dictionary, sizes
 
 
+def _in_fixed_order(rows: DataFrame, *key: str) -> DataFrame:
+    """The rows in parts and an order that depend on the key alone.
+
+    The trainer draws its samples part by part, so a seed gives the same
+    forest however the input files are cut.
+    """
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(parts, *key).sortWithinPartitions(*key)
+
+
 def _conn_feature_names() -> list[str]:
     return [f"{c}_code" if c in CONN_CATEGORICAL else c for c in CONN_FEATURES]
 
@@ -84,18 +105,21 @@ def _conn_feature_names() -> list[str]:
 def _fit_conn_forest(coded: DataFrame, sizes: dict[str, int], seed: int, num_trees: int = 100):
     names = _conn_feature_names()
     declared = {f"{c}_code": sizes[c] for c in CONN_CATEGORICAL}
-    train = coded.where(F.col("split") == "train")
+    train = _in_fixed_order(coded.where(F.col("split") == "train"), "conn_id")
     return fo.fit_forest(
         train, names, "label_code", num_trees=num_trees, max_depth=4, seed=seed,
         arities=declared, num_classes=sizes[CONN_LABEL],
     )
 
 
-def forest_fit_multiclass(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
-    """100-tree forest on encoded connections; depth and size per tree."""
+def forest_fit_multiclass(
+    spark: SparkSession, tables_dir: str, seed: int = 42, model_path: str | None = None
+) -> DataFrame:
+    """100-tree forest on encoded connections, kept under ``model_path``;
+    depth and size per tree."""
     coded, _, sizes = _conn_training(spark, tables_dir)
     model = _fit_conn_forest(coded, sizes, seed)
-    return _tree_table(spark, model, "conn-forest")
+    return _tree_table(spark, model, "conn-forest", model_path)
 
 
 # ------------------------------------------------------------- pipelines
@@ -130,7 +154,7 @@ def exam_logistic_train_evaluate(
     scored_train = lo.probability_of_one(model, train, EXAM_FEATURES)
     cum = curves.cumulative_counts(curves.score_counts(scored_train, by=("split",)), by=("split",))
     curve = curves.f1_curve(cum, by=("split",))
-    best = curves.best_threshold(curve, by=("split",)).collect()[0]
+    best = curves.best_threshold(cum, by=("split",)).collect()[0]
     threshold = float(best["threshold"])
     train_rows = curves.roc_auc(cum, by=("split",)).join(
         curves.max_f1(curve, by=("split",)), "split"
@@ -167,7 +191,7 @@ def exam_forest_train_evaluate(
     records = ingest.exam_lines_ingest(spark, tables_dir, target=f"{target}/ingest")
     key = F.concat(F.col("file_name"), F.lit("#"), F.col("line_no").cast("string"))
     data = records.select(
-        *EXAM_FEATURES,
+        "file_name", "line_no", *EXAM_FEATURES,
         F.col("result").cast("double").alias("label"),
         F.when(F.col("file_name").contains("/test-"), F.lit("test"))
         .when(bucket("42", key) < 7000, F.lit("train"))
@@ -175,7 +199,8 @@ def exam_forest_train_evaluate(
         .alias("split"),
     )
     model = fo.fit_forest(
-        data.where(F.col("split") == "train"), EXAM_FEATURES, "label", num_trees=2, max_depth=5,
+        _in_fixed_order(data.where(F.col("split") == "train"), "file_name", "line_no"),
+        EXAM_FEATURES, "label", num_trees=2, max_depth=5,
         seed=seed, num_classes=2,
     )
     nodes = fo.node_table(spark, model, "exam-forest")
@@ -209,7 +234,7 @@ def conn_forest_train_evaluate(
     model = _fit_conn_forest(coded, sizes, seed, num_trees)
     trees = fo.collect_trees(fo.node_table(spark, model, "conn-forest"), "conn-forest")
     names = _conn_feature_names()
-    k = sizes[CONN_LABEL]
+    k = dictionary.where(F.col("col_name") == CONN_LABEL).count()
     scored = fo.vote(
         coded.where(F.col("split") != "train"), trees, names, classes=[float(i) for i in range(k)]
     ).select("split", F.col("prediction"), F.col("label_code").alias("label"))
@@ -234,7 +259,6 @@ def conn_forest_train_evaluate(
         _report(test, "test", ["count", "error_rate"], class_name=F.lit(None).cast("string"))
     )
     rows = report.collect()
-    dictionary.unpersist()
     return spark.createDataFrame(rows, "split string, class_name string, metric string, value double")
 
 

@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabsift.llm.components import connected_components
@@ -180,7 +180,10 @@ def _links(texts: DataFrame, nodes: DataFrame) -> DataFrame:
         .agg(F.min("component").alias("low"), F.max("component").alias("high"))
         .where("low < high").select("key")
     )
-    placed = write_and_read(placed.join(split, "key"), "placed")
+    of_one = Window.partitionBy("id")
+    placed = write_and_read(
+        placed.join(split, "key").withColumn("keys", F.collect_list("key").over(of_one)), "placed"
+    )
     main = (
         placed.groupBy("key", "component").agg(F.count("*").alias("size"))
         .groupBy("key").agg(F.max_by("component", F.struct("size", "component")).alias("main"))
@@ -191,11 +194,14 @@ def _links(texts: DataFrame, nodes: DataFrame) -> DataFrame:
         F.col("x.inside").isNotNull() & F.col("y.inside").isNotNull(),
         F.least("x.inside", "y.inside") + outside,
     )
+    # Two members can meet in many buckets; only the first of them pairs them.
+    first_shared = F.array_min(F.array_intersect("x.keys", "y.keys"))
     rest = (
         apart.alias("x").join(placed.alias("y"), "key")
         .where(
             (F.col("x.component") != F.col("y.component"))
             & _alike(F.least(_most_common(), by_leader), "x.n", "y.n")
+            & (F.col("key") == first_shared)
         )
         .select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b"))
     )

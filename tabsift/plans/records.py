@@ -260,12 +260,19 @@ def late_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_table(spark, tables_dir, "conn_records").select("conn_id", "captured_at", "ingested_at", "sensor"),
         count_as="n_deliveries",
     )
-    wait = (F.unix_micros(F.col("ingested_at").cast("timestamp")) - F.unix_micros(F.col("captured_at").cast("timestamp"))) / 3.6e9
+    # Differences of clock times without a zone: no clock change can move them.
+    wait = F.col("ingested_at") - F.col("captured_at")
+    late = wait >= F.expr("INTERVAL '1' HOUR")
+    longest = F.max(F.when(late, wait))
+    hours = (
+        24 * F.date_part(F.lit("DAY"), longest) + F.date_part(F.lit("HOUR"), longest)
+        + (60 * F.date_part(F.lit("MINUTE"), longest) + F.date_part(F.lit("SECOND"), longest).cast("double")) / 3600
+    )
     return first.groupBy("sensor", F.to_date("captured_at").alias("capture_date")).agg(
         F.count("*").alias("n_connections"),
-        F.count_if(wait >= 1).alias("n_late"),
+        F.count_if(late).alias("n_late"),
         F.count_if(F.col("n_deliveries") > 1).alias("n_redelivered"),
-        F.coalesce(F.max(F.when(wait >= 1, wait)), F.lit(0.0)).alias("max_late_hours"),
+        F.coalesce(hours, F.lit(0.0)).alias("max_late_hours"),
     )
 
 

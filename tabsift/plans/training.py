@@ -98,14 +98,16 @@ def _in_fixed_order(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(parts, *key).sortWithinPartitions(*key)
 
 
-def _conn_feature_names() -> list[str]:
+def conn_feature_names() -> list[str]:
+    """The 41 features in order, categories by their code columns."""
     return [f"{c}_code" if c in CONN_CATEGORICAL else c for c in CONN_FEATURES]
 
 
-def _fit_conn_forest(coded: DataFrame, sizes: dict[str, int], seed: int, num_trees: int = 100):
-    names = _conn_feature_names()
+def fit_conn_forest(rows: DataFrame, sizes: dict[str, int], seed: int, num_trees: int = 100):
+    """A forest on encoded connections; ``sizes`` has the number of codes of each column."""
+    names = conn_feature_names()
     declared = {f"{c}_code": sizes[c] for c in CONN_CATEGORICAL}
-    train = _in_fixed_order(coded.where(F.col("split") == "train"), "conn_id")
+    train = _in_fixed_order(rows, "conn_id")
     return fo.fit_forest(
         train, names, "label_code", num_trees=num_trees, max_depth=4, seed=seed,
         arities=declared, num_classes=sizes[CONN_LABEL],
@@ -118,7 +120,7 @@ def forest_fit_multiclass(
     """100-tree forest on encoded connections, kept under ``model_path``;
     depth and size per tree."""
     coded, _, sizes = _conn_training(spark, tables_dir)
-    model = _fit_conn_forest(coded, sizes, seed)
+    model = fit_conn_forest(coded.where(F.col("split") == "train"), sizes, seed)
     return _tree_table(spark, model, "conn-forest", model_path)
 
 
@@ -231,9 +233,9 @@ def conn_forest_train_evaluate(
     # the dedup and encoding from running again for each step.
     coded.write.mode("overwrite").parquet(f"{target}/examples")
     coded = spark.read.parquet(f"{target}/examples")
-    model = _fit_conn_forest(coded, sizes, seed, num_trees)
+    model = fit_conn_forest(coded.where(F.col("split") == "train"), sizes, seed, num_trees)
     trees = fo.collect_trees(fo.node_table(spark, model, "conn-forest"), "conn-forest")
-    names = _conn_feature_names()
+    names = conn_feature_names()
     k = dictionary.where(F.col("col_name") == CONN_LABEL).count()
     scored = fo.vote(
         coded.where(F.col("split") != "train"), trees, names, classes=[float(i) for i in range(k)]

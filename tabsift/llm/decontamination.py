@@ -11,6 +11,8 @@ and different ones are different.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,8 @@ PERCENT_FOUND = 75
 # Size of the bitmap that tells which windows a benchmark can hold: 2**25 bits,
 # 4 MB, whatever the size of the benchmark.
 FILTER_BITS = 25
+# Longest word whose readings are kept for its next occurrence.
+REMEMBERED_BYTES = 64
 
 UNITS = (
     "%|°c|°f|am|cents?|cm|days?|dollars?|euros?|ft|g|grams?|h|hours?|inch(?:es)?|kg|km|km/h|l|lb|"
@@ -50,18 +54,37 @@ def _ends_sentence(raw: bytes, end: int, start: int) -> bool:
     return raw[end - 1 : end] in (b".", b"!", b"?", b":", b'"') or b"\n" in raw[end:start]
 
 
-def _slot(raw: bytes, k: int, starts: np.ndarray, ends: np.ndarray) -> tuple[str, str] | None:
+def _value(found: regex.Match | None) -> int:
+    """A hash other than 0 of what the first group of a match holds; 0 without a match."""
+    if not found:
+        return 0
+    value = found[1].rstrip(".,:/").encode()
+    return int.from_bytes(blake2b(value, digest_size=8).digest(), "little") | 1
+
+
+@lru_cache(maxsize=100_000)
+def _readings(word: bytes) -> tuple[int, int, int]:
+    """The value of a word as a number, as a unit and as a name; 0 where it is none."""
+    text = word.decode("utf-8", "replace")
+    if number := NUMBER.fullmatch(text):
+        return _value(number), 0, 0
+    return 0, _value(UNIT.fullmatch(text.lower())), _value(NAME.fullmatch(text))
+
+
+def _read(word: bytes) -> tuple[int, int, int]:
+    """As ``_readings``, but long words are not remembered."""
+    return _readings(word) if len(word) <= REMEMBERED_BYTES else _readings.__wrapped__(word)
+
+
+def _slot(raw: bytes, k: int, starts: np.ndarray, ends: np.ndarray) -> tuple[str, int] | None:
     """Placeholder kind and value of word k; None for a plain word."""
-    word = raw[starts[k] : ends[k]].decode("utf-8", "replace")
-    if found := NUMBER.fullmatch(word):
-        return "number", found[1].rstrip(".,:/")
-    if not k:
-        return None
-    before = raw[starts[k - 1] : ends[k - 1]].decode("utf-8", "replace")
-    if (found := UNIT.fullmatch(word)) and NUMBER.fullmatch(before):
-        return "unit", found[1].lower()
-    if (found := NAME.fullmatch(word)) and not _ends_sentence(raw, ends[k - 1], starts[k]):
-        return "name", found[1]
+    number, unit, name = _read(raw[starts[k] : ends[k]])
+    if number:
+        return "number", number
+    if k and unit and _read(raw[starts[k - 1] : ends[k - 1]])[0]:
+        return "unit", unit
+    if k and name and not _ends_sentence(raw, ends[k - 1], starts[k]):
+        return "name", name
     return None
 
 
@@ -88,8 +111,7 @@ def template(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     for k in marked:
         if found := _slot(raw, k, starts, ends):
             words[k] = KINDS[found[0]]
-            value = as_bytes(found[1])
-            slots[k] = span_hashes(value, np.array([0]), np.array([len(value)]))[0] | U64(1)
+            slots[k] = found[1]
     real = (last > first) | (slots > 0)
     return words[real], slots[real]
 

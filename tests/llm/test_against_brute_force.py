@@ -174,15 +174,68 @@ def test_chat_layouts_lead_to_the_same_turns(spark):
 
 
 def test_licences_need_their_sentences_in_order(spark):
-    mit = [licenses.SENTENCES["b"][0], licenses.SENTENCES["c"][0]]
+    mit = [licenses.SENTENCES["MIT grant"], licenses.SENTENCES["MIT notice"]]
     texts = {
         1: ". ".join(mit).upper() + ".", 2: "Some text.\nLicensed under the Apache License, Version 2.0.\nMore",
-        3: licenses.SENTENCES["c"][0], 4: "This license is fine", 5: "Licensed under CC BY-NC 4.0.",
+        3: licenses.SENTENCES["MIT notice"], 4: "This license is fine", 5: "Licensed under CC BY-NC 4.0.",
     }
     found = licenses.find_licenses(spark.createDataFrame(list(texts.items()), DOCS)).collect()
     assert {r.doc_id: r.licenses for r in found} == {1: ["MIT"], 2: ["Apache-2.0"], 5: ["CC-BY-NC-4.0"]}
 
 
+def test_licences_are_found_in_their_official_wrapped_texts(spark):
+    gnu = """# This {0} is free software{1} you can redistribute it and/or modify
+# it under the terms of the GNU {2}General Public License as published by
+# the Free Software Foundation{3} either version {4} of the License, or
+# (at your option) any later version.
+#
+# This {0} is distributed in the hope that it will be useful,"""
+    bsd = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+"""
+    texts = {
+        "MIT": """MIT License
+
+Copyright (c) 2020 A Name
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+""",
+        "Apache-2.0": """/*
+ * Licensed under the Apache License, Version 2.0 (the "License");
+ * you may not use this file except in compliance with the License.
+ */""",
+        "GPL-3.0-or-later": gnu.format("program", ":", "", ",", "3"),
+        "GPL-2.0-or-later": gnu.format("program", ";", "", ";", "2"),
+        "LGPL-2.1-or-later": gnu.format("library", ";", "Lesser ", ";", "2.1").replace("# ", "dnl "),
+        "AGPL-3.0-or-later": gnu.format("program", ":", "Affero ", ",", "3").replace("# ", "// "),
+        "GPL-3.0-only": "GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\n" + gnu.format("program", ":", "", ",", "3"),
+        "MPL-2.0": """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */""",
+        "ISC": """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.""",
+        "BSD-2-Clause": bsd,
+        "BSD-3-Clause": bsd + """
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.""",
+        "CC-BY-SA-4.0": "This work is licensed under a Creative Commons\nAttribution-ShareAlike 4.0 International License.",
+        "GPL-2.0-only,MIT": "// SPDX-License-Identifier: (GPL-2.0 WITH Linux-syscall-note OR MIT)\nint x;",
+    }
+    rows = spark.createDataFrame(list(texts.items()), "doc_id string, text string")
+    found = {r.doc_id: ",".join(r.licenses) for r in licenses.find_licenses(rows).collect()}
+    assert found == {name: name for name in texts}
+
+
 def test_the_longest_url_rule_wins(spark):
     rng = random.Random(6)
     hosts = ["com", "a.com", "b.a.com", "aa.com", "net", "x.net", "com.net"]

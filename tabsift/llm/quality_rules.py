@@ -37,9 +37,11 @@ GOOD_REJECTED = 0.002
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 UPPER = np.isin(np.arange(256), np.arange(65, 91))
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-# What the forest looks at, in tenths: the finer differences between ordinary
-# documents must not make any of them look unusual.
-FEATURES = ["symbols_per_word", "upper_share"]
+# What the forest looks at: how far each of these lies outside the range of the
+# good labelled documents, in tenths. Differences between ordinary documents
+# must not make any of them look unusual.
+FEATURES = ["symbols_per_word", "upper_share", "dup_line_share", "repeat_share", "log_chars_per_word"]
+STEP = 0.1
 
 
 def repeated_words(hashes: np.ndarray) -> int:
@@ -67,7 +69,8 @@ def text_statistics(text: str | None) -> tuple:
     repeats = repeated_words(span_hashes(data, starts, ends))
     return (
         n, points, symbols, dup_lines, repeats,
-        round(symbols / max(n, 1), 1), round(int(np.count_nonzero(UPPER[data])) / max(points, 1), 1),
+        symbols / max(n, 1), int(np.count_nonzero(UPPER[data])) / max(points, 1),
+        dup_lines / max(lines.total(), 1), repeats / max(n, 1), float(np.log(max(points, 1) / max(n, 1))),
     )
 
 
@@ -87,20 +90,42 @@ def _mean_path(n: float) -> float:
     return 0.0 if n <= 1 else 2 * (np.log(n - 1) + 0.5772156649) - 2 * (n - 1) / n if n > 2 else 1.0
 
 
+def ordinary_range(good: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The lowest and highest ordinary value of each feature.
+
+    All features together leave at most ``GOOD_REJECTED`` of the good documents
+    outside. Without good documents the range is 0 alone.
+    """
+    if not len(good):
+        return np.zeros(len(FEATURES)), np.zeros(len(FEATURES))
+    ordered = np.sort(good, axis=0)
+    outside = int(GOOD_REJECTED * len(good) / (2 * len(FEATURES)))
+    return ordered[outside], ordered[-1 - outside]
+
+
+def distances(rows: np.ndarray, ordinary: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """How far each value lies outside the ordinary range, in tenths."""
+    low, high = ordinary
+    return np.round(np.maximum(np.maximum(low - rows, rows - high), 0), 1)
+
+
 def grow_tree(rows: np.ndarray, rng: np.random.Generator) -> np.ndarray:
     """A tree of random splits: for each node its feature (-1 for a leaf), cut,
-    left child (the right one follows it) and path length."""
+    left child (the right one follows it) and path length.
+
+    A feature that is alike in all rows is split above them, so that documents
+    unlike any of the rows are isolated too.
+    """
     nodes: list[list[float]] = [[-1, 0, 0, 0]]
     todo = [(0, rows, 0)]
     while todo:
         at, here, depth = todo.pop()
-        low, high = here.min(axis=0), here.max(axis=0)
-        varied = np.flatnonzero(high > low)
-        if depth == TREE_DEPTH or not len(varied):
+        if depth == TREE_DEPTH or len(here) < 2:
             nodes[at][3] = depth + _mean_path(len(here))
             continue
-        feature = int(rng.choice(varied))
-        cut = rng.uniform(low[feature], high[feature])
+        low, high = here.min(axis=0), here.max(axis=0)
+        feature = int(rng.integers(here.shape[1]))
+        cut = rng.uniform(low[feature], max(high[feature], low[feature] + STEP))
         nodes[at] = [feature, cut, len(nodes), 0]
         left = here[:, feature] <= cut
         todo += [(len(nodes), here[left], depth + 1), (len(nodes) + 1, here[~left], depth + 1)]
@@ -186,14 +211,16 @@ def judge_quality(
     labels = labels.select(F.col(id_col).alias("id"), "quality").where("quality is not null")
     passed = stats.where("not base_failed")
     sample = (
-        passed.join(labels.select("id").distinct(), "id")
-        .orderBy(F.xxhash64("id"), *FEATURES).select(*FEATURES).limit(FIT_ROWS).toPandas()
+        passed.join(labels.groupBy("id").agg((F.max("quality") == 1).alias("good")), "id")
+        .orderBy(F.xxhash64("id"), *FEATURES).select("good", *FEATURES).limit(FIT_ROWS).toPandas()
     )
-    forest = fit_forest(sample.to_numpy(dtype=float))
+    known = sample[FEATURES].to_numpy(dtype=float)
+    ordinary = ordinary_range(known[sample["good"].to_numpy(dtype=bool)])
+    forest = fit_forest(distances(known, ordinary))
 
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            frame["anomaly"] = anomaly_scores(forest, frame[FEATURES].to_numpy(dtype=float))
+            frame["anomaly"] = anomaly_scores(forest, distances(frame[FEATURES].to_numpy(dtype=float), ordinary))
             yield frame[["id", *COUNTS, "base_failed", "anomaly"]]
 
     counts = ", ".join(f"{c} long" for c in COUNTS)

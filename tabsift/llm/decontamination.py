@@ -76,24 +76,27 @@ def _read(word: bytes) -> tuple[int, int, int]:
     return _readings(word) if len(word) <= REMEMBERED_BYTES else _readings.__wrapped__(word)
 
 
-def _slot(raw: bytes, k: int, starts: np.ndarray, ends: np.ndarray) -> tuple[str, int] | None:
+def _slot(
+    raw: bytes, k: int, starts: np.ndarray, ends: np.ndarray, anywhere: bool
+) -> tuple[str, int] | None:
     """Placeholder kind and value of word k; None for a plain word."""
     number, unit, name = _read(raw[starts[k] : ends[k]])
     if number:
         return "number", number
     if k and unit and _read(raw[starts[k - 1] : ends[k - 1]])[0]:
         return "unit", unit
-    if k and name and not _ends_sentence(raw, ends[k - 1], starts[k]):
+    if name and (anywhere or k and not _ends_sentence(raw, ends[k - 1], starts[k])):
         return "name", name
     return None
 
 
-def template(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Template hash and slot value of each word of a text.
+def template(text: str | None, anywhere: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Template hash, slot value and hash as a plain word of each word of a text.
 
     Numbers, units after a number, and names share one hash for each kind, and
     have a slot value other than 0. A name is a capitalised word that neither
-    begins the text or a line nor follows the end of a sentence. Other words
+    begins the text or a line nor follows the end of a sentence; with
+    ``anywhere``, every capitalised word is one. Other words
     are hashed in lower case without ASCII punctuation; words that are nothing
     but punctuation are left out.
     """
@@ -104,36 +107,60 @@ def template(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     position = np.concatenate(([0], np.cumsum(kept)))
     first, last = position[starts], position[ends]
     words = span_hashes(lower[kept], first, last)
+    plain = words.copy()
     slots = np.zeros(len(words), dtype=U64)
     data = np.frombuffer(raw, dtype=np.uint8)
     starts, ends = word_bounds(data)
     marked = np.flatnonzero(np.logical_or.reduceat(MAY_BE_SLOT[data], starts)) if len(starts) else []
     for k in marked:
-        if found := _slot(raw, k, starts, ends):
+        if found := _slot(raw, k, starts, ends, anywhere):
             words[k] = KINDS[found[0]]
             slots[k] = found[1]
     real = (last > first) | (slots > 0)
-    return words[real], slots[real]
+    return words[real], slots[real], plain[real]
+
+
+def item_windows(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes and places of an item's windows in every form, and its slot values.
+
+    Copies in another case or with other line breaks show a name as a plain
+    word. Each window is given with each of its names as a placeholder and as
+    a plain word, so up to 32 times.
+    """
+    words, slots, plain = template(text, anywhere=True)
+    n = max(len(words) - WINDOW_WORDS + 1, 0)
+    names = words == KINDS["name"]
+    hashes, places = [], []
+    for form in range(1 << WINDOW_WORDS):
+        as_plain = [bool(form >> j & 1) for j in range(WINDOW_WORDS)]
+        where = np.flatnonzero(np.all([names[j : j + n] | (not p) for j, p in enumerate(as_plain)], axis=0))
+        chosen = np.column_stack([(plain if p else words)[where + j] for j, p in enumerate(as_plain)])
+        hashes.append(window_hashes(chosen.ravel(), WINDOW_WORDS)[::WINDOW_WORDS])
+        places.append(where)
+    return np.concatenate(hashes), np.concatenate(places), slots
 
 
 def _windows(allowed: np.ndarray | None):
     """A function from batches of ``id, text`` to their template windows.
 
-    With ``allowed``, only windows whose bit is set are returned.
+    With ``allowed``, the texts are documents, and only windows whose bit is
+    set are returned. Without it they are benchmark items.
     """
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for at, text in enumerate(batch.column("text")):
-                words, slots = template(text.as_py())
-                hashes = window_hashes(words, WINDOW_WORDS)
-                where = np.arange(len(hashes))
-                if allowed is not None:
+                if allowed is None:
+                    hashes, where, slots = item_windows(text.as_py())
+                else:
+                    words, slots, _ = template(text.as_py())
+                    hashes = window_hashes(words, WINDOW_WORDS)
                     bit = (hashes >> U64(64 - FILTER_BITS)).astype(np.int64)
                     where = np.flatnonzero((allowed[bit >> 3] >> (bit & 7)) & 1)
+                    hashes = hashes[where]
                 values = [slots[k : k + WINDOW_WORDS].view(np.int64) for k in where]
-                rows += zip([at] * len(where), hashes[where].view(np.int64), where, values)
+                rows += zip([at] * len(where), hashes.view(np.int64), where, values)
             at, hashes, where, values = zip(*rows) if rows else ([], [], [], [])
             yield pa.RecordBatch.from_arrays(
                 [
@@ -190,8 +217,11 @@ def contaminated_documents(
     hits = _window_rows(texts, _bitmap(known))
 
     # One placement of an item in a document: all its words are moved equally far.
+    # A name that the document shows as a plain word is the item's own.
     slot_pairs = F.filter(
-        F.zip_with("i.slots", "d.slots", lambda a, b: F.struct(a.alias("asked"), b.alias("given"))),
+        F.zip_with(
+            "i.slots", "d.slots", lambda a, b: F.struct(a.alias("asked"), F.when(b == 0, a).otherwise(b).alias("given"))
+        ),
         lambda s: s["asked"] != 0,
     )
     placed = (

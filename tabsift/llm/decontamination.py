@@ -3,8 +3,8 @@
 Numbers, names and units become typed placeholders, so that a question keeps
 its template when its figures are changed. Windows of template words are
 joined by hash between documents and benchmark items. A document is
-contaminated where it holds most of an item's windows in place and fills the
-item's slots consistently: equal values in the item are equal in the document,
+contaminated where it holds most of an item's windows in place, or a long
+unbroken part of them, and fills the item's slots consistently: equal values in the item are equal in the document,
 and different ones are different.
 """
 
@@ -27,6 +27,8 @@ from tabsift.sources.tables import read_table
 
 WINDOW_WORDS = 5
 PERCENT_FOUND = 75
+# An unbroken quotation of so many words counts, whatever the length of the item.
+QUOTED_WORDS = 50
 # Size of the bitmap that tells which windows a benchmark can hold: 2**25 bits,
 # 4 MB, whatever the size of the benchmark.
 FILTER_BITS = 25
@@ -204,7 +206,8 @@ def contaminated_documents(
 
     Returns one row for each document and item found in it: both ids,
     ``n_windows`` (five-word template windows of the item) and ``n_found``
-    (those in the document, 75 % at least). Clean documents have no row.
+    (those in the document). These are 75 % at least, or hold an unbroken run
+    of 50 words of the item. Clean documents have no row.
 
     Items of fewer than five words, and null or empty texts, match nothing.
     Repeated rows of one id count as one text; rows without an id are reported
@@ -240,10 +243,19 @@ def contaminated_documents(
         (F.size("filled") == F.size(F.array_distinct(F.transform("filled", lambda s: s["asked"]))))
         & (F.size("filled") == F.size(F.array_distinct(F.transform("filled", lambda s: s["given"]))))
     )
+    # In a run, the place so many windows further on is just as far away.
+    further = QUOTED_WORDS - WINDOW_WORDS
+    ordered = F.array_sort("places")
+    quoted = (F.size("places") > further) & F.exists(
+        F.zip_with(ordered, F.slice(ordered, further + 1, F.size("places")), lambda a, b: F.coalesce(b - a, F.lit(0))),
+        lambda distance: distance == further,
+    )
     return (
-        placed.where(one_to_one).select("doc", "item", F.explode("places").alias("place"))
-        .groupBy("doc", "item").agg(F.count_distinct("place").alias("n_found"))
-        .join(sizes, "item").where(100 * F.col("n_found") >= PERCENT_FOUND * F.col("n_windows"))
+        placed.where(one_to_one).select("doc", "item", quoted.alias("quoted"), F.explode("places").alias("place"))
+        .groupBy("doc", "item")
+        .agg(F.count_distinct("place").alias("n_found"), F.max("quoted").alias("quoted"))
+        .join(sizes, "item")
+        .where((100 * F.col("n_found") >= PERCENT_FOUND * F.col("n_windows")) | F.col("quoted"))
         .select(F.col("doc").alias(id_col), F.col("item").alias(item_col), "n_windows", "n_found")
     )
 

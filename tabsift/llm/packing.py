@@ -34,6 +34,9 @@ SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]
 # Printable ASCII and precomposed Latin letters: other words are left to the library.
 PLAIN = regex.compile(r"[!-~À-ɏ]+")
 CACHED_WORDS = 400_000
+# str.split() also cuts at these four, but the vocabulary has tokens for them.
+SEPARATORS = "\x1c\x1d\x1e\x1f"
+WORDS = regex.compile(r"[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 
 
 def byte_letters() -> dict[int, str]:
@@ -75,7 +78,9 @@ class WordTokens(dict):
         if len(self) > CACHED_WORDS:
             self.clear()
             self.parts.clear()
-        return b"".join(map(self.__getitem__, (text or "").split()))
+        text = text or ""
+        words = WORDS.findall(text) if any(s in text for s in SEPARATORS) else text.split()
+        return b"".join(map(self.__getitem__, words))
 
 
 _loaded: dict[str, WordTokens] = {}

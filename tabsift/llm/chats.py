@@ -10,9 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 TRAINED_ROLE = "assistant"
+# The parser refuses texts above this many characters, and much larger records.
+PARSED_CHARS = 20_000_000
 
 
 def _turn(role: Column, text: Column) -> Column:
@@ -61,20 +64,41 @@ LAYOUTS = [
 ]
 
 
-def canonical_turns(records: DataFrame, json_col: str = "record") -> DataFrame:
-    """Add ``turns``, an array of ``role, text``, to records given as JSON text.
+def _field_names(kind: DataType) -> str:
+    """The nested field names of a column's type, as ``LAYOUTS`` has them."""
+    if isinstance(kind, ArrayType):
+        return f"ARRAY<{_field_names(kind.elementType)}>"
+    if not isinstance(kind, StructType):
+        return ""
+    inner = {field.name: _field_names(field.dataType) for field in kind}
+    return f"OBJECT<{', '.join(f'{name}: {inner[name]}' if inner[name] else name for name in sorted(inner))}>"
 
-    The layout is told by a hash of the nested field names; the types of the
-    values don't matter. ``turns`` is null for records that are no JSON or have
-    an unknown layout. Null roles and texts become empty.
+
+def canonical_turns(records: DataFrame, record_col: str = "record") -> DataFrame:
+    """Add ``turns``, an array of ``role, text``, to records given as structs of texts or as JSON text.
+
+    The layout is told by the nested field names: those of the column's type,
+    or a hash of each JSON record's; the types of JSON values don't matter.
+    ``turns`` is null for records that are null or no JSON, or have an unknown
+    layout. Null roles and texts become empty. JSON that is too large for the
+    parser is an error; structs have no such limit.
     """
-    found = F.schema_of_variant(F.try_parse_json(json_col))
-    names = F.regexp_replace(found, r": [A-Z]+(\(\d+,\d+\))?(?=[,>])", "")
     turns = F.lit(None).cast("array<struct<role:string,text:string>>")
+    kind = records.schema[record_col].dataType
+    if isinstance(kind, StructType):
+        record = F.col(record_col)
+        for fields, _, mapping in LAYOUTS:
+            if fields == _field_names(kind):
+                turns = F.when(record.isNotNull(), mapping(record))
+        return records.withColumn("turns", turns)
+    parsed = F.try_parse_json(record_col)
+    names = F.regexp_replace(F.schema_of_variant(parsed), r": [A-Z]+(\(\d+,\d+\))?(?=[,>])", "")
     for fields, schema, mapping in LAYOUTS:
         known = F.xxhash64(names) == F.xxhash64(F.lit(fields))
-        turns = F.when(known, mapping(F.from_json(json_col, schema))).otherwise(turns)
-    return records.withColumn("turns", turns)
+        turns = F.when(known, mapping(F.from_json(record_col, schema))).otherwise(turns)
+    refused = parsed.isNull() & (F.char_length(record_col) > PARSED_CHARS)
+    message = F.lit(f"A record of more than {PARSED_CHARS} characters cannot be parsed as JSON")
+    return records.withColumn("turns", F.when(refused, F.raise_error(message)).otherwise(turns))
 
 
 def _escape(text: Column) -> Column:
@@ -148,7 +172,7 @@ def read_trained_text(formatted: Column, loss_spans: Column) -> Column:
 
 
 def records_of_turns(rows: DataFrame) -> DataFrame:
-    """One JSON record ``record`` for each ``conv_id`` of a table with a row for each turn.
+    """One struct ``record`` for each ``conv_id`` of a table with a row for each turn.
 
     Turns are in the order of ``turn``; rows with the same number are ordered
     by role and text, and those without one come first. A conversation is one
@@ -160,7 +184,7 @@ def records_of_turns(rows: DataFrame) -> DataFrame:
     messages = F.transform(
         F.array_sort(F.collect_list(message)), lambda m: F.struct(m["role"].alias("role"), m["content"].alias("content"))
     )
-    return rows.groupBy("conv_id").agg(F.to_json(F.struct(messages.alias("messages"))).alias("record"))
+    return rows.groupBy("conv_id").agg(F.struct(messages.alias("messages")).alias("record"))
 
 
 def format_conversations(rows: DataFrame) -> DataFrame:

@@ -27,40 +27,108 @@ KEY_SETTING = "spark.tabsift.surrogates.key"
 
 # Given names and surnames by script; a surrogate keeps the gender and script.
 GIVEN_NAMES = {
-    ("latin", "f"): "Alice Anna Barbara Carmen Charlotte Claire Elizabeth Emma Hannah Isabel Jennifer Julia Laura "
-    "Linda Lucia Margaret Maria Marie Patricia Sarah Sophie Susan",
-    ("latin", "m"): "Alexander Antonio Carlos Charles Christopher Daniel David Felix François James John Joseph Lukas "
-    "Matthew Michael Miguel Pierre Richard Robert Thomas William",
-    ("cyrillic", "f"): "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна",
-    ("cyrillic", "m"): "Александр Алексей Андрей Дмитрий Иван Михаил Николай Сергей",
+    ("latin", "f"): "Agnes Aisha Alice Alicia Amanda Amelia Amina Amy Ana Andrea Angela Anita Anna Anne Annette Antonia "
+    "Barbara Beatriz Birgit Brenda Camille Carmen Carol Caroline Catherine Cecilia Chiara Chloé Christina Christine "
+    "Claire Claudia Cynthia Deborah Debra Diana Donna Dorothy Elena Elisabeth Elizabeth Ella Emily Emma Esther Eva "
+    "Fatima Francesca Gabriela Giulia Hannah Heather Heidi Helen Helena Ingrid Isabel Isabella Jacqueline Jane Janet "
+    "Jennifer Jessica Joan Johanna Josefina Judith Julia Julie Karen Katharina Katherine Kathleen Kelly Kimberly Laura "
+    "Lauren Léa Lena Leonie Linda Lisa Lucia Lucy Manon Margaret Maria María Marie Marta Martha Mary Megan Melissa "
+    "Michelle Monika Nancy Natalie Nicole Nina Olivia Pamela Patricia Paula Petra Pilar Priya Rachel Rebecca Renate Rosa "
+    "Ruth Sabine Samantha Sandra Sara Sarah Sharon Silvia Sofia Sophia Sophie Stephanie Susan Susanne Teresa Theresa "
+    "Ursula Valentina Valérie Victoria Virginia Yolanda Yuki Zoe",
+    ("latin", "m"): "Aaron Adam Ahmed Alan Albert Alejandro Alessandro Alexander Ali Álvaro Andreas Andrew Anthony Antoine "
+    "Antonio Arthur Benjamin Bernd Brandon Brian Bruno Carl Carlos Charles Christian Christopher Daniel David Dennis "
+    "Diego Dieter Donald Douglas Edward Emmanuel Enrique Eric Ethan Felix Fernando Francisco Frank François Gary George "
+    "Gerald Giovanni Giuseppe Gregory Günter Hans Harold Hassan Heinrich Henri Henry Hiroshi Hugo Ibrahim Jacob Jacques "
+    "James Jason Javier Jean Jeffrey Jerry João Joe John Jonathan Jorge José Joseph Joshua Juan Jürgen Justin Karl Keith "
+    "Kenneth Kevin Klaus Larry Lars Lorenzo Louis Luca Lucas Luis Lukas Manuel Marco Mark Markus Martin Matteo Matthew "
+    "Michael Michel Miguel Mohamed Mohammed Nathan Nicholas Nicolas Noah Oliver Omar Oscar Pablo Patrick Paul Pedro Peter "
+    "Philip Philippe Pierre Rafael Rahul Ralf Raymond Ricardo Richard Robert Roger Ronald Ryan Samuel Scott Sebastian "
+    "Stefan Stephen Steven Thomas Timothy Tobias Tyler Vincent Walter Werner William Wolfgang Zachary",
+    ("cyrillic", "f"): "Александра Алина Алла Анастасия Анна Валентина Вера Виктория Галина Дарья Евгения Екатерина Елена "
+    "Ирина Ксения Лариса Людмила Марина Мария Надежда Наталья Нина Оксана Ольга Полина Светлана Софья Тамара Татьяна Юлия",
+    ("cyrillic", "m"): "Александр Алексей Анатолий Андрей Антон Артём Борис Вадим Валерий Василий Виктор Виталий Владимир "
+    "Вячеслав Геннадий Георгий Григорий Денис Дмитрий Евгений Иван Игорь Кирилл Константин Леонид Максим Михаил Никита "
+    "Николай Олег Павел Пётр Роман Сергей Степан Юрий",
 }
 SURNAMES = {
     "latin": "Anderson Baker Bauer Becker Bernard Carter Fischer Garcia Harris Keller Lambert Martin Moreau Navarro "
     "Ortega Parker Richter Robinson Schneider Torres Turner Vidal Wagner Walker Weber",
     "cyrillic": "Волков Зайцев Козлов Кузнецов Лебедев Морозов Новиков Павлов Смирнов Соколов",
 }
+# Titles that a person's name follows, by the gender that they tell.
+TITLES = {
+    "f": "Mrs Ms Miss Madam Lady Frau Mme Madame Mlle Mademoiselle Sra Señora Srta Señorita Signora госпожа Госпожа",
+    "m": "Mr Mister Sir Herr Monsieur Sr Señor Signor господин Господин", "": "Dr Prof Professor Doctor Doktor",
+}
+GENDER_OF_TITLE = {title: gender for gender, titles in TITLES.items() for title in titles.split()}
 GIVEN = {key: names.split() for key, names in GIVEN_NAMES.items()}
 KIND_OF_NAME = {name: key for key, names in GIVEN.items() for name in names}
 
+NAME = r"[^\W\d_a-zß-ÿа-яё][^\W\d_]*(?:[-'’][^\W\d_a-zß-ÿа-яё][^\W\d_]+)*(?<=[^\W\d_]{2})"
+TITLE = re.compile(rf"(?:(?:{'|'.join(GENDER_OF_TITLE)})\.? )+")
+SHORT_MENTION = re.compile(rf"\b{NAME}")
+
+# Country codes, and how many digits follow the common ones. Others have 7 to 12:
+# as many as stand there, so that none of the number is left.
+COUNTRY = r"(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+DIGITS_AFTER = {
+    "1": 10, "7": 10, "27": 9, "31": 9, "33": 9, "34": 9, "41": 9, "44": 10, "48": 9, "52": 10, "61": 9, "86": 11, "91": 10,
+}
+PHONE_FORMS = [
+    r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}",
+    *[rf"(?:\+|00){code}(?:[ .-]?\(0\))?(?:[ ().-]{{0,2}}\d){{{n}}}" for code, n in DIGITS_AFTER.items()],
+    rf"\+{COUNTRY}(?:[ .-]?\(0\))?(?:[ ()./-]{{0,2}}\d){{7,12}}",
+    r"0[1-9](?:[ .-]\d\d){4}", r"\(?0[1-9]\d{1,3}\)?[ -]\d{3,4}[ -]?\d{3,4}", r"0[1-9]\d{8,9}", r"[2-9]\d{9}",
+]
+# What a phone number keeps: the country code, and the 0 before an area code.
+PHONE_HEAD = re.compile(rf"(?:\+|00){COUNTRY}(?:[ .-]?\(0\))?|\(?0")
+
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 PATTERNS = {
     "email": r"(?<![\w.+-])[\w.+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "secret": r"(?<![A-Za-z0-9])(?=[a-f]*\d)(?=\d*[a-f])[0-9a-f]{24,}(?![A-Za-z0-9])",
     "address": rf"(?<![\w.]){OCTET}(?:\.{OCTET}){{3}}(?!\.?\d)",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
+    "phone": rf"(?=[+(\d])(?<![\w+])(?<!\d[.-])(?:{'|'.join(rf'{form}(?!\d)' for form in PHONE_FORMS)})(?![^\W\d])",
     "number": r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])",
     "taxpayer": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
-    "person": rf"\b(?:{'|'.join(KIND_OF_NAME)}) [^\W\d_a-zа-я][^\W\d_]+",
+    "person": rf"(?=[^\W\d_a-z])\b(?:{TITLE.pattern}{NAME}(?: {NAME})?|(?:{'|'.join(KIND_OF_NAME)}) {NAME})",
 }
-ENTITY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
+# No entity begins inside a word; saying so first spares a try of each pattern there.
+ENTITY = re.compile(
+    rf"(?<![A-Za-z0-9])(?=[\w.+(-])(?:{'|'.join(f'(?P<{kind}>{pattern})' for kind, pattern in PATTERNS.items())})"
+)
 # Tries after which a surrogate may be longer than its entity.
 WIDEN_AFTER = 8
 
 
+def _phone_head(value: str) -> str:
+    found = PHONE_HEAD.match(value)
+    return found[0] if found else ""
+
+
+def _person(value: str) -> tuple[str, str, str]:
+    """The title, given name and surname of a person; the first two may be empty."""
+    title = TITLE.match(value)
+    start = title.end() if title else 0
+    given, _, surname = value[start:].rpartition(" ")
+    return value[:start], given, surname
+
+
+def _kind_of_name(given: str, surname: str) -> tuple[str, str]:
+    """Script and gender; a given name that is not listed is judged by its end."""
+    script = "cyrillic" if re.search("[а-яё]", surname.lower()) else "latin"
+    return KIND_OF_NAME.get(given) or (script, "f" if given.endswith(("a", "а", "я")) else "m")
+
+
 def canonical(kind: str, value: str) -> str:
     """What all spellings of one entity share."""
+    if kind == "phone":
+        value = value[len(_phone_head(value)) :]
     if kind in ("phone", "number", "taxpayer"):
         return re.sub(r"\D", "", value)
+    if kind == "person":
+        return " ".join(_person(value)[1:]).strip().lower()
     return value if kind == "secret" else value.lower()
 
 
@@ -75,11 +143,10 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
 
     Letters become letters and digits digits, in the same case and places.
     E-mail addresses keep their top-level domain, phone numbers their country
-    code, network addresses stay valid, and so do card check digits.
+    code, persons their title; network addresses stay valid, and so do card
+    check digits.
     """
     of = canonical(kind, value)
-    if kind == "phone":
-        of = of[-10:]
     # Characters are replaced from the last to the first, so that different
     # ways to write a number draw the same digits.
     seed = f"{kind}\0{of}\0{attempt}".encode()
@@ -88,18 +155,18 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
         blake2b(seed, key=key, salt=k.to_bytes(8, "little")).digest() for k in range(size // 64 + 1)
     )
     if kind == "person":
-        given, surname = value.split(" ", 1)
-        script, gender = KIND_OF_NAME[given]
+        title, given, surname = _person(value)
+        script, gender = _kind_of_name(given, surname)
         names, surnames = GIVEN[script, gender], SURNAMES[script].split()
         parts = [surnames[b % len(surnames)] for b in stream[1 : 2 + attempt // 2]]
-        made = f"{names[stream[0] % len(names)]} {'-'.join(parts)}"
-        return made.upper() if value.isupper() else made
+        first = f"{names[stream[0] % len(names)]} " if given else ""
+        return f"{title}{first}{'-'.join(parts)}"
     if kind == "address":
         return ".".join(str(1 + b % 254) for b in stream[:4])
     kept = len(value)
     if kind == "email":
         kept = value.rindex(".")
-    head = value[: re.match(r"\+\d+", value).end()] if kind == "phone" and value[0] == "+" else ""
+    head = _phone_head(value) if kind == "phone" else ""
     made = []
     draws = iter(stream)
     for char in reversed(value[len(head) : kept]):
@@ -122,15 +189,39 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
 
 
 def rewrite(text: str | None, key: bytes, attempts: dict[tuple[str, str], int]) -> tuple[str | None, int]:
-    """The text with all its entities replaced, and their number."""
-    if not text:
-        return text, 0
-
-    def replace(match: re.Match) -> str:
-        kind, value = match.lastgroup, match[0]
-        return surrogate(key, kind, value, attempts.get((kind, canonical(kind, value)), 0))
+    """The text with all its entities replaced, and the number of replacements.
 
-    return ENTITY.subn(replace, text)
+    A part of a person's name that stands alone, or after a title, becomes the
+    same part of that person's surrogate.
+    """
+    found = [(m, m.lastgroup, m[0]) for m in ENTITY.finditer(text or "")]
+    made = [surrogate(key, kind, value, attempts.get((kind, canonical(kind, value)), 0)) for _, kind, value in found]
+    people = [(k, *_person(value)) for k, (_, kind, value) in enumerate(found) if kind == "person"]
+    parts: dict[str | tuple[str, str], str] = {}
+    for k, _, given, surname in people:
+        if given:
+            _, new_given, new_surname = _person(made[k])
+            parts.setdefault(surname, new_surname)
+            parts.setdefault((_kind_of_name(given, surname)[1], surname), new_surname)
+            parts.setdefault(given, new_given)
+    for k, title, given, surname in people:
+        if not given:
+            gender = GENDER_OF_TITLE[title.split()[0].rstrip(".")]
+            new = parts.get((gender, surname)) or parts.setdefault(surname, _person(made[k])[2])
+            made[k] = title + new
+
+    pieces, at, mentions = [], 0, 0
+
+    def shorten(match: re.Match) -> str:
+        nonlocal mentions
+        mentions += match[0] in parts
+        return parts.get(match[0], match[0])
+
+    for (match, _, _), new in zip([*found, (None, "", "")], [*made, ""]):
+        between = (text or "")[at : match.start() if match else None]
+        pieces += [SHORT_MENTION.sub(shorten, between) if parts else between, new]
+        at = match.end() if match else at
+    return "".join(pieces) if text else text, len(found) + mentions
 
 
 def _entities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,8 +282,8 @@ def replace_personal_data(
     """The documents with personal data replaced, in the same columns and rows.
 
     Replaced are e-mail and network addresses, phone, card and taxpayer
-    numbers, hexadecimal secrets, and persons named by a listed given name and
-    a surname. ``key`` decides the surrogates: the same key gives the same
+    numbers, hexadecimal secrets, and persons named by a title or by a listed
+    given name and a surname, with later mentions of either name. ``key`` decides the surrogates: the same key gives the same
     ones. With ``count_as`` the number of replaced entities is added under
     that name. Null and empty texts stay as they are; all other columns are
     passed through.

@@ -27,6 +27,8 @@ def _norm(v):
         return round(v, 9)
     if hasattr(v, "tolist"):
         v = v.tolist()
+    if isinstance(v, dict):  # DuckDB's structs
+        v = list(v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v

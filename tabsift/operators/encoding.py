@@ -17,20 +17,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabsift.functions.times import time_then_id
 
 UNKNOWN_CODE = -1.0
 
 
 def first_seen(df: DataFrame, cols: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """``col_name, value, first``: each distinct non-null value and the
-    smallest ``order_by`` struct at which it appears.
+    """``col_name, value, first``: each distinct non-null value and its place.
 
-    One aggregation per ``(col_name, value)`` takes the minimum struct; its
-    partial step runs map-side, so a value held by most rows sends one row
-    per task and is never gathered into one task.
+    ``order_by`` names a time and an id; ``first`` packs those of the value's
+    first row into one number. Its minimum is taken by a hash aggregation whose
+    partial step runs map-side, so a value held by most rows sends one row per
+    task and nothing is sorted.
     """
+    time, key = order_by
     stacked = df.select(
-        F.struct(*[F.col(c) for c in order_by]).alias("_order"),
+        time_then_id(F.col(time), F.col(key)).alias("_order"),
         F.explode(
             F.array(
                 *[

@@ -212,7 +212,7 @@ def conn_training_set_build(spark: SparkSession, tables_dir: str, target: str |
     """Write the encoded connection training table, its four dictionaries and
     the trainer declarations (slot arities and class count); read the table back."""
     target = target or work_dir(spark, "conn_training_set")
-    examples = complete_connections(read_table(spark, tables_dir, "conn_records"))
+    examples = write_and_read(complete_connections(read_table(spark, tables_dir, "conn_records")), "conn_examples")
     dictionary = connection_dictionaries(examples)
     dictionary.write.mode("overwrite").parquet(f"{target}/dictionaries")
     dictionary = spark.read.parquet(f"{target}/dictionaries")

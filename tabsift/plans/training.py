@@ -67,7 +67,7 @@ def forest_fit_binary(
 ) -> DataFrame:
     """Two-tree forest on the exam training split, kept under ``model_path``;
     depth and size per tree."""
-    train = _exam_train(spark, tables_dir)
+    train = _in_fixed_order(_exam_train(spark, tables_dir), "exam_id")
     model = fo.fit_forest(train, EXAM_FEATURES, "result", num_trees=2, max_depth=5, seed=seed, num_classes=2)
     return _tree_table(spark, model, "exam-forest", model_path)
 

@@ -69,6 +69,18 @@ def test_binary_forest_laws_and_reproducibility(spark, sf_small):
     assert first == again
 
 
+def test_binary_forest_does_not_depend_on_the_files(spark, sf_small, scratch):
+    """The same exams in many files and another order give the same trees."""
+    exams = spark.read.parquet(os.path.join(sf_small, "exam_scores.parquet"))
+    exams.orderBy("student_ref").repartition(13).write.parquet(f"{scratch}/exam_scores.parquet")
+    paths = [f"{scratch}/model", f"{scratch}/reshuffled"]
+    for folder, path in zip((sf_small, scratch), paths):
+        training.forest_fit_binary(spark, folder, model_path=path)
+    trees = [rows_of_spark(spark.read.parquet(f"{path}/nodes").selectExpr("treeID", "to_json(nodeData) AS node"),
+                           ["treeID", "node"]) for path in paths]
+    assert trees[0] == trees[1]
+
+
 def test_multiclass_forest_laws(spark, sf_small):
     trees = training.forest_fit_multiclass(spark, sf_small).orderBy("tree").collect()
     assert [r["tree"] for r in trees] == list(range(100))

@@ -1,9 +1,11 @@
 """Quality rules with an isolation forest over the rule statistics.
 
 Fixed rules reject texts that are too short or repeat themselves. The others
-are judged together: trees of random splits isolate unusual documents after
-few splits, so a short average path marks an anomaly. The score from which a
-document is rejected is calibrated on all labelled documents.
+are judged by all rule statistics together. Trees of random splits, grown on
+good documents, isolate unusual ones after few splits, so a short average path
+marks an anomaly. That also holds for values that are common by themselves but
+not side by side. The score from which a document is rejected is calibrated on
+all labelled documents.
 """
 
 from __future__ import annotations
@@ -29,7 +31,8 @@ REPEAT_WINDOW = 8
 TREES = 100
 TREE_ROWS = 256
 TREE_DEPTH = 10
-# Labelled documents, in the order of a hash of their id, that the trees are drawn from.
+# About so many good labelled documents, chosen by a hash of their id, are what the
+# trees are drawn from.
 FIT_ROWS = 20_000
 # Share of the good labelled documents that the score may reject.
 GOOD_REJECTED = 0.002
@@ -37,11 +40,11 @@ GOOD_REJECTED = 0.002
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 UPPER = np.isin(np.arange(256), np.arange(65, 91))
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-# What the forest looks at: how far each of these lies outside the range of the
-# good labelled documents, in tenths. Differences between ordinary documents
-# must not make any of them look unusual.
+# What the forest looks at.
 FEATURES = ["symbols_per_word", "upper_share", "dup_line_share", "repeat_share", "log_chars_per_word"]
-STEP = 0.1
+# Splits may fall outside the values at hand by so many times their range or, if that
+# is larger, the statistic's standard deviation. Values never seen are then isolated too.
+MARGIN = 1.0
 
 
 def repeated_words(hashes: np.ndarray) -> int:
@@ -90,31 +93,12 @@ def _mean_path(n: float) -> float:
     return 0.0 if n <= 1 else 2 * (np.log(n - 1) + 0.5772156649) - 2 * (n - 1) / n if n > 2 else 1.0
 
 
-def ordinary_range(good: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The lowest and highest ordinary value of each feature.
-
-    All features together leave at most ``GOOD_REJECTED`` of the good documents
-    outside. Without good documents the range is 0 alone.
-    """
-    if not len(good):
-        return np.zeros(len(FEATURES)), np.zeros(len(FEATURES))
-    ordered = np.sort(good, axis=0)
-    outside = int(GOOD_REJECTED * len(good) / (2 * len(FEATURES)))
-    return ordered[outside], ordered[-1 - outside]
-
-
-def distances(rows: np.ndarray, ordinary: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """How far each value lies outside the ordinary range, in tenths."""
-    low, high = ordinary
-    return np.round(np.maximum(np.maximum(low - rows, rows - high), 0), 1)
-
-
-def grow_tree(rows: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+def grow_tree(rows: np.ndarray, spread: np.ndarray, rng: np.random.Generator) -> np.ndarray:
     """A tree of random splits: for each node its feature (-1 for a leaf), cut,
     left child (the right one follows it) and path length.
 
-    A feature that is alike in all rows is split above them, so that documents
-    unlike any of the rows are isolated too.
+    A statistic without ``spread``, such as the symbols of texts that have none,
+    is split right above its only value.
     """
     nodes: list[list[float]] = [[-1, 0, 0, 0]]
     todo = [(0, rows, 0)]
@@ -125,7 +109,8 @@ def grow_tree(rows: np.ndarray, rng: np.random.Generator) -> np.ndarray:
             continue
         low, high = here.min(axis=0), here.max(axis=0)
         feature = int(rng.integers(here.shape[1]))
-        cut = rng.uniform(low[feature], max(high[feature], low[feature] + STEP))
+        margin = MARGIN * max(high[feature] - low[feature], spread[feature])
+        cut = rng.uniform(low[feature] - margin, high[feature] + margin)
         nodes[at] = [feature, cut, len(nodes), 0]
         left = here[:, feature] <= cut
         todo += [(len(nodes), here[left], depth + 1), (len(nodes) + 1, here[~left], depth + 1)]
@@ -137,7 +122,10 @@ def fit_forest(rows: np.ndarray, seed: int = 1) -> list[np.ndarray]:
     """Trees over random subsets of the rows; none if there are no rows."""
     rng = np.random.default_rng(seed)
     size = min(TREE_ROWS, len(rows))
-    return [grow_tree(rows[rng.choice(len(rows), size, replace=False)], rng) for _ in range(TREES if size else 0)]
+    if not size:
+        return []
+    spread = rows.std(axis=0)
+    return [grow_tree(rows[rng.choice(len(rows), size, replace=False)], spread, rng) for _ in range(TREES)]
 
 
 def anomaly_scores(forest: list[np.ndarray], rows: np.ndarray) -> np.ndarray:
@@ -194,7 +182,7 @@ def judge_quality(
     (0 to 1) and ``kept``. One row for each input row.
 
     A null or empty text has no words and fails. Rows without an id are judged
-    like others but teach nothing. Labels that are null, or contradict each
+    like others but teach nothing. Without good labels only the fixed rules reject. Labels that are null, or contradict each
     other for one id, count as given: an id with a good label counts as good.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -210,17 +198,17 @@ def judge_quality(
     )
     labels = labels.select(F.col(id_col).alias("id"), "quality").where("quality is not null")
     passed = stats.where("not base_failed")
-    sample = (
-        passed.join(labels.groupBy("id").agg((F.max("quality") == 1).alias("good")), "id")
-        .orderBy(F.xxhash64("id"), *FEATURES).select("good", *FEATURES).limit(FIT_ROWS).toPandas()
+    good = passed.join(
+        labels.groupBy("id").agg((F.max("quality") == 1).alias("good")).where("good").select("id"), "id"
     )
-    known = sample[FEATURES].to_numpy(dtype=float)
-    ordinary = ordinary_range(known[sample["good"].to_numpy(dtype=bool)])
-    forest = fit_forest(distances(known, ordinary))
+    share = FIT_ROWS / max(good.count(), FIT_ROWS)
+    chosen = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000)
+    sample = good.where(chosen).select(*FEATURES).toPandas().to_numpy(dtype=float)
+    forest = fit_forest(sample[np.lexsort(sample.T)])
 
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            frame["anomaly"] = anomaly_scores(forest, distances(frame[FEATURES].to_numpy(dtype=float), ordinary))
+            frame["anomaly"] = anomaly_scores(forest, frame[FEATURES].to_numpy(dtype=float))
             yield frame[["id", *COUNTS, "base_failed", "anomaly"]]
 
     counts = ", ".join(f"{c} long" for c in COUNTS)

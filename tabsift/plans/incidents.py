@@ -13,20 +13,21 @@ LABEL_DICTIONARY = "conn-2026-05"
 FOREST = "conn-rf-100t"
 
 
-def join_incidents(attacks: DataFrame, longest_gap: str = "1 hour") -> DataFrame:
-    """Incidents of each ``src_host`` from rows ``src_host, captured_at, class``.
+def attack_slots(attacks: DataFrame, longest_gap: str) -> DataFrame:
+    """Attacks ``src_host, captured_at, class`` summed up by host and time slot.
 
-    Attacks at most ``longest_gap`` apart belong together. Those within one
-    time slot of that length always do, so slots are summed up first. A busy
-    host then has one row for each slot with attacks, whatever its traffic,
-    and only these rows are put in order.
+    Attacks within one slot as long as ``longest_gap`` always belong together.
     """
-    slots = attacks.groupBy("src_host", F.window("captured_at", longest_gap).alias("slot")).agg(
+    return attacks.groupBy("src_host", F.window("captured_at", longest_gap).alias("slot")).agg(
         F.min("captured_at").alias("first"),
         F.max("captured_at").alias("last"),
         F.count("*").alias("conns"),
         F.collect_set("class").alias("found"),
     )
+
+
+def join_slots(slots: DataFrame, longest_gap: str) -> DataFrame:
+    """Incidents of each ``src_host`` from its slots with attacks."""
     in_time = Window.partitionBy("src_host").orderBy("first")
     apart = F.col("first") > F.lag("last").over(in_time) + F.expr(f"INTERVAL {longest_gap}")
     return (
@@ -43,6 +44,28 @@ def join_incidents(attacks: DataFrame, longest_gap: str = "1 hour") -> DataFrame
     )
 
 
+def join_incidents(attacks: DataFrame, longest_gap: str = "1 hour") -> DataFrame:
+    """Incidents of each ``src_host`` from rows ``src_host, captured_at, class``.
+
+    Attacks at most ``longest_gap`` apart belong together. They are summed up by
+    time slot first. A busy host then has one row for each slot with attacks,
+    whatever its traffic, and only these rows are put in order.
+    """
+    return join_slots(attack_slots(attacks, longest_gap), longest_gap)
+
+
+def predicted_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class name that the stored forest ``predicted`` for each ``conn_id``."""
+    names = read_table(spark, tables_dir, "category_codes").where(
+        (F.col("dictionary_id") == LABEL_DICTIONARY) & (F.col("col_name") == "label")
+    )
+    return (
+        read_table(spark, tables_dir, "conn_predictions").where(F.col("model_id") == FOREST)
+        .select("conn_id", F.col("prediction").alias("code")).distinct()
+        .join(names.select("code", F.col("value").alias("predicted")), "code").select("conn_id", "predicted")
+    )
+
+
 def attack_incidents_by_host(spark: SparkSession, tables_dir: str, longest_gap: str = "1 hour") -> DataFrame:
     """Incidents of all attack connections.
 
@@ -54,18 +77,10 @@ def attack_incidents_by_host(spark: SparkSession, tables_dir: str, longest_gap:
             "conn_id", "ingested_at", "captured_at", "src_host", "label"
         )
     )
-    names = read_table(spark, tables_dir, "category_codes").where(
-        (F.col("dictionary_id") == LABEL_DICTIONARY) & (F.col("col_name") == "label")
-    )
-    predicted = (
-        read_table(spark, tables_dir, "conn_predictions").where(F.col("model_id") == FOREST)
-        .select("conn_id", F.col("prediction").alias("code")).distinct()
-        .join(names.select("code", "value"), "code")
-    )
-    unlabelled = connections.where("label IS NULL").join(predicted, "conn_id")
+    unlabelled = connections.where("label IS NULL").join(predicted_classes(spark, tables_dir), "conn_id")
     columns = ["src_host", "captured_at"]
     classified = connections.where("label IS NOT NULL").select(*columns, F.col("label").alias("class")).union(
-        unlabelled.select(*columns, "value")
+        unlabelled.select(*columns, "predicted")
     )
     return join_incidents(classified.where(F.col("class") != NORMAL_CLASS), longest_gap)
 

@@ -15,9 +15,11 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 from sqlcheck import rows_of_spark
-from tabsift.plans import ingest, scoring
+from tabsift.plans import incidents, ingest, scoring
 from tabsift.sources.tables import read_table
+from tabsift.streaming import incidents as incident_stream
 from tabsift.streaming import jobs as streams
+from tabsift.streaming.keyed import replace_by_key
 
 
 def _land(table_path: str, landing: str, column: str, cuts: int, descending: bool) -> list[str]:
@@ -102,3 +104,25 @@ def test_monitoring_streams_count_each_pair_once_across_restarts(spark, sf_small
     whole_h = streams.prediction_stream_hourly_error(spark, sf_small)
     got_h = streams.read_batches(spark, hour_t, streams.HOURLY)
     assert rows_of_spark(got_h, whole_h.columns) == rows_of_spark(whole_h, whole_h.columns)
+
+
+def test_late_attacks_join_incidents_across_restarts(spark, sf_small, scratch):
+    landing = os.path.join(scratch, "landing")
+    # By size, so that the attacks of one host arrive in several files and out of order.
+    paths = _land(os.path.join(sf_small, "conn_records.parquet"), landing, "src_bytes", 3, descending=True)
+    target, ckpt = os.path.join(scratch, "table"), os.path.join(scratch, "ckpt")
+    predicted = incidents.predicted_classes(spark, sf_small)
+    _feed(paths, lambda: incident_stream.keep_incidents(
+        streams.table_stream(spark, landing), predicted, target, ckpt, "1 day"))
+    got = spark.read.parquet(f"{target}/incidents")
+    want = incidents.attack_incidents_by_host(spark, sf_small, "1 day")
+    assert rows_of_spark(got, want.columns) == rows_of_spark(want, want.columns)
+
+
+def test_replayed_batch_replaces_rows_once(spark, scratch):
+    target = f"{scratch}/table"
+    rows = lambda *r: spark.createDataFrame(r, "name string, n int")
+    replace_by_key(rows(("a", 1), ("a", 2), ("b", 3)), target, "name", 0, buckets=2)
+    for _ in range(2):
+        replace_by_key(rows(("a", 4)), target, "name", 1, buckets=2)
+    assert rows_of_spark(spark.read.parquet(target), ["name", "n"]) == [("a", 4), ("b", 3)]

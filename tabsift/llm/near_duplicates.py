@@ -95,11 +95,15 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sets of those texts that speak for their id, told by their fingerprint."""
     for batch in batches:
-        sets = [shingle_set(text.as_py()).view(np.int64) for text in batch.column("text")]
+        sets = [shingle_set(text.as_py()) for text in batch.column("text")]
+        prints = np.array([found.sum(dtype=U64) for found in sets], dtype=U64).view(np.int64)
+        speaks = pa.array(prints == batch.column("print1").to_numpy())
         yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), pa.array(sets, pa.list_(pa.int64()))], names=["id", "shingles"]
-        )
+            [batch.column("id"), pa.array([found.view(np.int64) for found in sets], pa.list_(pa.int64()))],
+            names=["id", "shingles"],
+        ).filter(speaks)
 
 
 def _alike(common: F.Column, a: F.Column | str, b: F.Column | str) -> F.Column:
@@ -130,16 +134,15 @@ def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def _links(texts: DataFrame, nodes: DataFrame) -> DataFrame:
     """Component of each node that is alike to another one.
 
-    ``nodes`` has one row for each different set: ``id, n, bands``.
+    ``nodes`` has one row for each different set: ``id, n, print1, bands``.
     """
     bucketed = nodes.select("id", "n", F.explode("bands").alias("key"))
     shared = bucketed.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
     members = write_and_read(bucketed.join(shared, "key").select("key", "id", "n"), "buckets")
 
-    proposed = members.select("id").distinct().hint("shuffle_hash")
-    sets = write_and_read(
-        texts.join(proposed, "id").mapInArrow(_full_sets, "id long, shingles array<long>"), "sets"
-    )
+    proposed = nodes.select("id", "print1").join(members.select("id").distinct(), "id").hint("shuffle_hash")
+    different = texts.join(proposed, "id").withColumn("hash", F.xxhash64("text")).dropDuplicates(["id", "hash"])
+    sets = write_and_read(different.mapInArrow(_full_sets, "id long, shingles array<long>"), "sets")
     alone = (
         sets.select("id", F.explode("shingles").alias("shingle"))
         .groupBy("shingle").agg(F.count("*").alias("holders"), F.min("id").alias("id"))

@@ -4,8 +4,11 @@ Numbers, names and units become typed placeholders, so that a question keeps
 its template when its figures are changed. Windows of template words are
 joined by hash between documents and benchmark items. A document is
 contaminated where it holds most of an item's windows in place, or a long
-unbroken part of them, and fills the item's slots consistently: equal values in the item are equal in the document,
-and different ones are different.
+unbroken part of them, and fills the item's slots consistently: equal values in
+the item are equal in the document, and different ones are different.
+
+Placeholders alone are no template, as any list of numbers would fit them. A
+window with fewer than two plain words therefore only matches with equal values.
 """
 
 from __future__ import annotations
@@ -26,6 +29,8 @@ from tabsift.session import write_and_read
 from tabsift.sources.tables import read_table
 
 WINDOW_WORDS = 5
+# Plain words that a window needs to match with other values in its slots.
+PLAIN_WORDS = 2
 PERCENT_FOUND = 75
 # An unbroken quotation of so many words counts, whatever the length of the item.
 QUOTED_WORDS = 50
@@ -92,8 +97,17 @@ def _slot(
     return None
 
 
-def template(text: str | None, anywhere: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Template hash, slot value and hash as a plain word of each word of a text.
+def _borders(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """How many sentences or lines have ended before each word; as ``_ends_sentence`` sees it."""
+    lines = np.cumsum(data == 10)
+    ended = np.isin(data[ends[:-1] - 1], list(b'.!?:"')) | (lines[starts[1:] - 1] > lines[ends[:-1] - 1])
+    return np.concatenate(([0], np.cumsum(ended)))[: len(starts)]
+
+
+def template(
+    text: str | None, anywhere: bool = False
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Template hash, slot value, hash as a plain word, and sentence of each word of a text.
 
     Numbers, units after a number, and names share one hash for each kind, and
     have a slot value other than 0. A name is a capitalised word that neither
@@ -119,27 +133,63 @@ def template(text: str | None, anywhere: bool = False) -> tuple[np.ndarray, np.n
             words[k] = KINDS[found[0]]
             slots[k] = found[1]
     real = (last > first) | (slots > 0)
-    return words[real], slots[real], plain[real]
+    return words[real], slots[real], plain[real], _borders(data, starts, ends)[real]
+
+
+def template_windows(words: np.ndarray, slots: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each run of ``size`` words, and whether it depends on the values in its slots."""
+    hashes = window_hashes(words, size)
+    if not len(hashes) or not slots.any():
+        return hashes, np.zeros(len(hashes), dtype=bool)
+    n_slots = np.convolve(slots > 0, np.ones(size, dtype=int), "valid")
+    bound = (n_slots > 0) & (size - n_slots < PLAIN_WORDS)
+    return np.where(bound, window_hashes(np.where(slots > 0, mix(words ^ slots), words), size), hashes), bound
 
 
-def item_windows(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes and places of an item's windows in every form, and its slot values.
+def short_sentences(
+    words: np.ndarray, slots: np.ndarray, sentence: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Hashes and places of whole sentences or lines, or several in a row, of fewer than five words."""
+    begins = np.flatnonzero(np.diff(sentence, prepend=-1, append=-1))
+    for size in range(1, WINDOW_WORDS):
+        where = np.intersect1d(begins, begins - size, assume_unique=True)
+        if len(where):
+            runs = where[:, None] + np.arange(size)
+            hashes, _ = template_windows(words[runs].ravel(), slots[runs].ravel(), size)
+            yield mix(hashes[::size] + U64(size)), where
+
+
+def item_windows(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes and places of an item's windows in every form, its slot values, and the places that count.
 
     Copies in another case or with other line breaks show a name as a plain
     word. Each window is given with each of its names as a placeholder and as
-    a plain word, so up to 32 times.
+    a plain word, so up to 32 times. An item of fewer than five words is one
+    window.
+
+    Windows that need equal values would hide an item asked with other ones, so
+    they count only in an item that mostly consists of them.
     """
-    words, slots, plain = template(text, anywhere=True)
-    n = max(len(words) - WINDOW_WORDS + 1, 0)
+    words, slots, plain, _ = template(text, anywhere=True)
+    size = min(len(words), WINDOW_WORDS)
+    if not size:
+        return words, np.zeros(0, dtype=np.int64), slots, np.zeros(0, dtype=bool)
+    n = len(words) - size + 1
     names = words == KINDS["name"]
     hashes, places = [], []
-    for form in range(1 << WINDOW_WORDS):
-        as_plain = [bool(form >> j & 1) for j in range(WINDOW_WORDS)]
+    for form in range(1 << size):
+        as_plain = np.array([bool(form >> j & 1) for j in range(size)])
         where = np.flatnonzero(np.all([names[j : j + n] | (not p) for j, p in enumerate(as_plain)], axis=0))
-        chosen = np.column_stack([(plain if p else words)[where + j] for j, p in enumerate(as_plain)])
-        hashes.append(window_hashes(chosen.ravel(), WINDOW_WORDS)[::WINDOW_WORDS])
+        if not len(where):
+            continue
+        runs = where[:, None] + np.arange(size)
+        chosen = np.where(as_plain, plain[runs], words[runs]).ravel()
+        made, _ = template_windows(chosen, np.where(as_plain, U64(0), slots[runs]).ravel(), size)
+        hashes.append(made[::size] if size == WINDOW_WORDS else mix(made[::size] + U64(size)))
         places.append(where)
-    return np.concatenate(hashes), np.concatenate(places), slots
+    _, bound = template_windows(words, np.where(names, U64(0), slots), size)
+    counts = ~bound if 2 * bound.sum() <= n else np.ones(n, dtype=bool)
+    return np.concatenate(hashes), np.concatenate(places), slots, counts
 
 
 def _windows(allowed: np.ndarray | None):
@@ -154,24 +204,29 @@ def _windows(allowed: np.ndarray | None):
             rows = []
             for at, text in enumerate(batch.column("text")):
                 if allowed is None:
-                    hashes, where, slots = item_windows(text.as_py())
+                    hashes, where, slots, counts = item_windows(text.as_py())
+                    counts = counts[where]
                 else:
-                    words, slots, _ = template(text.as_py())
-                    hashes = window_hashes(words, WINDOW_WORDS)
+                    words, slots, _, sentence = template(text.as_py())
+                    hashes, _ = template_windows(words, slots, WINDOW_WORDS)
+                    parts = [(hashes, np.arange(len(hashes))), *short_sentences(words, slots, sentence)]
+                    hashes, where = (np.concatenate(part) for part in zip(*parts))
                     bit = (hashes >> U64(64 - FILTER_BITS)).astype(np.int64)
-                    where = np.flatnonzero((allowed[bit >> 3] >> (bit & 7)) & 1)
-                    hashes = hashes[where]
+                    held = np.flatnonzero((allowed[bit >> 3] >> (bit & 7)) & 1)
+                    hashes, where = hashes[held], where[held]
+                    counts = np.ones(len(where), dtype=bool)
                 values = [slots[k : k + WINDOW_WORDS].view(np.int64) for k in where]
-                rows += zip([at] * len(where), hashes.view(np.int64), where, values)
-            at, hashes, where, values = zip(*rows) if rows else ([], [], [], [])
+                rows += zip([at] * len(where), hashes.view(np.int64), where, values, counts)
+            at, hashes, where, values, counts = zip(*rows) if rows else ([], [], [], [], [])
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("id").take(pa.array(at, pa.int64())),
                     pa.array(hashes, pa.int64()),
                     pa.array(where, pa.int64()),
                     pa.array(values, pa.list_(pa.int64())),
+                    pa.array(counts, pa.bool_()),
                 ],
-                names=["id", "window", "place", "slots"],
+                names=["id", "window", "place", "slots", "counts"],
             )
 
     return found
@@ -180,7 +235,7 @@ def _windows(allowed: np.ndarray | None):
 def _window_rows(texts: DataFrame, allowed: np.ndarray | None = None) -> DataFrame:
     kind = texts.schema["id"].dataType.simpleString()
     return texts.mapInArrow(
-        _windows(allowed), f"id {kind}, window long, place long, slots array<long>"
+        _windows(allowed), f"id {kind}, window long, place long, slots array<long>, counts boolean"
     )
 
 
@@ -205,37 +260,42 @@ def contaminated_documents(
     """Documents that hold a benchmark item, as it is or with other values in it.
 
     Returns one row for each document and item found in it: both ids,
-    ``n_windows`` (five-word template windows of the item) and ``n_found``
-    (those in the document). These are 75 % at least, or hold an unbroken run
-    of 50 words of the item. Clean documents have no row.
+    ``n_windows`` (five-word template windows of the item that count) and
+    ``n_found`` (those in the document). These are 75 % at least, or the document
+    holds an unbroken run of 50 words of the item. Clean documents have no row.
 
-    Items of fewer than five words, and null or empty texts, match nothing.
+    An item of fewer than five words is found where it fills whole sentences or
+    lines: inside others, such a phrase proves nothing. Null and empty texts match nothing.
     Repeated rows of one id count as one text; rows without an id are reported
     together under a null id. Other columns are not read.
     """
     items = benchmark.select(F.col(item_col).alias("id"), F.col("text"))
     known = write_and_read(_window_rows(items), "item_windows")
-    sizes = known.groupBy(F.col("id").alias("item")).agg(F.count_distinct("place").alias("n_windows"))
+    sizes = known.groupBy(F.col("id").alias("item")).agg(
+        F.count_distinct(F.when(F.col("counts"), F.col("place"))).alias("n_windows")
+    )
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     hits = _window_rows(texts, _bitmap(known))
 
     # One placement of an item in a document: all its words are moved equally far.
     # A name that the document shows as a plain word is the item's own.
+    # A short item ends before the five words whose slots the document shows.
     slot_pairs = F.filter(
         F.zip_with(
-            "i.slots", "d.slots", lambda a, b: F.struct(a.alias("asked"), F.when(b == 0, a).otherwise(b).alias("given"))
+            "i.slots", F.slice("d.slots", 1, F.size("i.slots")), lambda a, b: F.struct(a.alias("asked"), F.when(b == 0, a).otherwise(b).alias("given"))
         ),
         lambda s: s["asked"] != 0,
     )
     placed = (
         hits.alias("d").join(known.alias("i"), "window")
         .select(
-            F.col("d.id").alias("doc"), F.col("i.id").alias("item"), F.col("i.place").alias("place"),
+            F.col("d.id").alias("doc"), F.col("i.id").alias("item"), F.col("i.place").alias("place"), F.col("i.counts").alias("counts"),
             (F.col("d.place") - F.col("i.place")).alias("moved"), slot_pairs.alias("filled"),
         )
         .groupBy("doc", "item", "moved")
         .agg(
             F.collect_set("place").alias("places"),
+            F.collect_set(F.when(F.col("counts"), F.col("place"))).alias("counted"),
             F.array_distinct(F.flatten(F.collect_set("filled"))).alias("filled"),
         )
     )
@@ -251,7 +311,7 @@ def contaminated_documents(
         lambda distance: distance == further,
     )
     return (
-        placed.where(one_to_one).select("doc", "item", quoted.alias("quoted"), F.explode("places").alias("place"))
+        placed.where(one_to_one).select("doc", "item", quoted.alias("quoted"), F.explode_outer("counted").alias("place"))
         .groupBy("doc", "item")
         .agg(F.count_distinct("place").alias("n_found"), F.max("quoted").alias("quoted"))
         .join(sizes, "item")

@@ -10,6 +10,8 @@ Splits are keyed md5 buckets (see ``tabsift.functions.buckets``): 'test' when
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from tabsift.schemas import CONN_CATEGORICAL, CONN_FEATURES, CONN_LABEL, DICTION
 from tabsift.session import path_exists, work_dir, write_and_read
 from tabsift.sources.records import current_exams, first_deliveries, pick_version
 from tabsift.sources.tables import read_table
+from tabsift.streaming.keyed import replace_by_key
 
 CONN_ORDER = ("ingested_at", "conn_id")
 
@@ -35,31 +38,32 @@ def exam_split(key: F.Column, file_kind: F.Column) -> F.Column:
 # ------------------------------------------------------------ upserts
 
 
-def upsert_versions(spark: SparkSession, updates: DataFrame, target: str, key: list[str]) -> int:
-    """Append to ``target`` the rows whose ``key`` it does not hold yet.
+def upsert_exams(updates: DataFrame, target: str) -> None:
+    """Merge exam versions into ``target``, a table with one row for each exam.
 
-    The table keeps every distinct version; readers reduce it to the current
-    row. An older version therefore never hides a newer one, whatever the
-    arrival order, and rerunning with the same rows appends nothing.
-    Returns the number of appended rows.
+    A row is the exam's latest version, with the times of all its versions in
+    ``versions``. An older version therefore never replaces a newer one,
+    whatever the arrival order, and the same rows again change nothing.
     """
-    fresh = updates.dropDuplicates(key)
-    if path_exists(spark, target):
-        fresh = fresh.join(spark.read.parquet(target).select(*key), key, "left_anti")
-    fresh = fresh.cache()
-    n = fresh.count()
-    if n:
-        fresh.write.mode("append").parquet(target)
-    fresh.unpersist()
-    return n
+    versions = updates.withColumn("versions", F.array("updated_at"))
+    if path_exists(updates.sparkSession, target):
+        stored = updates.sparkSession.read.parquet(target)
+        known = stored.join(updates.select("exam_id").distinct(), "exam_id", "left_semi")
+        versions = versions.union(known.select(versions.columns))
+    times = versions.groupBy("exam_id").agg(F.array_distinct(F.flatten(F.collect_set("versions"))).alias("versions"))
+    merged = current_exams(versions.drop("versions")).join(times, "exam_id")
+    replace_by_key(merged, target, "exam_id", batch_id=uuid.uuid4().int >> 65)
 
 
 def exam_scores_upsert(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
-    """Merge exam versions into a table and read back one current row per exam
-    with its number of versions."""
+    """Merge exam versions into a table with one current row per exam, and read it
+    back with the number of versions."""
     target = target or work_dir(spark, "exam_scores_current")
-    upsert_versions(spark, read_table(spark, tables_dir, "exam_scores"), target, ["exam_id", "updated_at"])
-    return current_exams(spark.read.parquet(target), count_as="n_versions")
+    exams = read_table(spark, tables_dir, "exam_scores")
+    upsert_exams(exams, target)
+    if not path_exists(spark, target):  # no exam has arrived yet
+        return current_exams(exams, count_as="n_versions")
+    return spark.read.parquet(target).select(*exams.columns, F.size("versions").cast("long").alias("n_versions"))
 
 
 def conn_records_dedup_load(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:

@@ -4,18 +4,15 @@ Every job reads its input with ``spark.readStream`` and keeps its progress and
 operator state (deduplication keys, latest versions, running counts) in a
 checkpoint folder, so a stopped job restarts where it left off.
 
-Each micro-batch is written by ``foreachBatch`` to its own folder
-``<target>/batch_id=<n>`` in overwrite mode. A batch that is replayed after a
-failure has the same id and the same rows, so it replaces its own folder and
-nothing is lost or written twice.
+Three output shapes:
 
-Two output shapes:
-
-* append tables (scored connections, ingested lines): the result is the union
-  of all batch folders;
-* upsert tables (current exam scores, running counts): each batch writes the
-  new value of every key it changed, and the current table keeps, per key, the
-  row of the highest batch id, dropping keys whose last change is a delete.
+* append tables (ingested lines): each micro-batch is written to its own folder
+  ``<target>/batch_id=<n>`` in overwrite mode. A batch that is replayed after a
+  failure has the same id and the same rows, so it replaces its own folder and
+  nothing is lost or written twice;
+* keyed tables (scored connections, current exam scores): each batch replaces
+  the stored rows of the keys that it changed;
+* small result tables (running counts): each batch writes them anew.
 
 The registered jobs read a table folder as a file stream and run with
 ``trigger(availableNow=True)``: they process everything present, then stop.
@@ -41,6 +38,7 @@ from tabsift.schemas import CONN_FEATURES, EXAM_FEATURES
 from tabsift.session import is_directory, path_exists, work_dir
 from tabsift.functions.text import strip_trailing_cr
 from tabsift.sources.tables import read_table
+from tabsift.streaming.keyed import replace_by_key
 
 BATCH = "batch_id"
 
@@ -91,25 +89,6 @@ def read_batches(spark: SparkSession, target: str, ddl: str) -> DataFrame:
     return spark.read.parquet(target).select(*schema.fieldNames())
 
 
-def read_current(spark: SparkSession, target: str, keys: list[str], ddl: str,
-                 deleted: str | None = None) -> DataFrame:
-    """The current rows of an upsert table: per key the row of the latest batch.
-
-    A key changes at most once per batch, so ``(keys, batch_id)`` is unique
-    and the highest batch id is the current value. With ``deleted`` the keys
-    whose current row is marked deleted are left out.
-    """
-    schema = StructType.fromDDL(ddl)
-    if not path_exists(spark, target):
-        return spark.createDataFrame([], schema)
-    log = spark.read.parquet(target)
-    w = Window.partitionBy(*keys).orderBy(F.col(BATCH).desc())
-    cur = log.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1)
-    if deleted:
-        cur = cur.where(~F.col(deleted))
-    return cur.select(*schema.fieldNames())
-
-
 # ------------------------------------------------------------- scoring
 
 
@@ -118,7 +97,7 @@ def score_connection_stream(stream: DataFrame, trees, dictionary: DataFrame, tar
     """Keep each connection's score, from its delivery with the lowest ``ingested_at``.
 
     The state store keeps that delivery for each connection. When an earlier
-    one arrives later, its score becomes the new value of the connection.
+    one arrives later, its score replaces the stored one.
     Scoring is the batch forest vote, run inside each micro-batch.
     """
     firsts = (
@@ -129,7 +108,7 @@ def score_connection_stream(stream: DataFrame, trees, dictionary: DataFrame, tar
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         scored = score_connections(batch, trees, dictionary).select("conn_id", "prediction", "class_name")
-        write_batch(scored, batch_id, target)
+        replace_by_key(scored, target, "conn_id", batch_id)
 
     run_until_caught_up(firsts, handle, checkpoint, output_mode="update")
 
@@ -147,7 +126,7 @@ def conn_stream_score(spark: SparkSession, tables_dir: str, target: str | None =
     dictionary = saved_dictionary(spark, tables_dir, CONN_DICTIONARY)
     stream = table_stream(spark, f"{tables_dir.rstrip('/')}/conn_records.parquet")
     score_connection_stream(stream, trees, dictionary, target, checkpoint)
-    return read_current(spark, target, ["conn_id"], SCORED_CONN)
+    return read_batches(spark, target, SCORED_CONN)
 
 
 SCORED_EXAM = "model_id string, exam_id bigint, probability double, prediction double"
@@ -160,8 +139,8 @@ def score_exam_stream(stream: DataFrame, models: DataFrame, target: str, checkpo
     ``updated_at`` (a struct maximum: ``updated_at`` first, so versions are
     ordered by it whatever their arrival order). In update mode each batch
     sees the exams whose newest version changed; they are scored under every
-    model and written as the new value of their keys. An exam whose newest
-    version lacks a score is written as deleted.
+    model, in place of their stored rows. An exam whose newest version lacks a
+    score keeps rows without a prediction, which :func:`scored_exams` leaves out.
     """
     rows = lo.collect_models(models.select(*MODEL_COLUMNS))
     newest = (
@@ -172,9 +151,7 @@ def score_exam_stream(stream: DataFrame, models: DataFrame, target: str, checkpo
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         complete = F.col("score1").isNotNull() & F.col("score2").isNotNull()
-        scored = lo.score_with_models(batch.where(complete), rows, "exam_id").withColumn(
-            "deleted", F.lit(False)
-        )
+        scored = lo.score_with_models(batch.where(complete), rows, "exam_id")
         model_ids = F.array(*[F.lit(r["model_id"]) for r in rows])
         gone = (
             batch.where(~complete)
@@ -183,14 +160,18 @@ def score_exam_stream(stream: DataFrame, models: DataFrame, target: str, checkpo
                 "model_id", "exam_id",
                 F.lit(None).cast("double").alias("probability"),
                 F.lit(None).cast("double").alias("prediction"),
-                F.lit(True).alias("deleted"),
             )
         )
-        write_batch(scored.unionByName(gone), batch_id, target)
+        replace_by_key(scored.unionByName(gone), target, "exam_id", batch_id)
 
     run_until_caught_up(newest, handle, checkpoint, output_mode="update")
 
 
+def scored_exams(spark: SparkSession, target: str) -> DataFrame:
+    """The current scores in a table that :func:`score_exam_stream` keeps."""
+    return read_batches(spark, target, SCORED_EXAM).where("prediction is not null")
+
+
 def exam_stream_score(spark: SparkSession, tables_dir: str, target: str | None = None,
                       checkpoint: str | None = None) -> DataFrame:
     """Current exam scores under every saved logistic model, kept up to date."""
@@ -200,7 +181,7 @@ def exam_stream_score(spark: SparkSession, tables_dir: str, target: str | None =
     models = read_table(spark, tables_dir, "logistic_models")
     stream = table_stream(spark, f"{tables_dir.rstrip('/')}/exam_scores.parquet")
     score_exam_stream(stream, models, target, checkpoint)
-    return read_current(spark, target, ["model_id", "exam_id"], SCORED_EXAM, deleted="deleted")
+    return scored_exams(spark, target)
 
 
 # ------------------------------------------------------------- ingest

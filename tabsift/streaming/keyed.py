@@ -34,7 +34,8 @@ def replace_by_key(changes: DataFrame, target: str, key: str, batch_id: int, buc
         if path_exists(spark, target):
             stored = spark.read.schema(changes.schema).parquet(target).where(F.col("bucket").isin(touched))
             merged = stored.join(changes.select(key).distinct(), key, "left_anti").select(changes.columns).union(changes)
-        merged.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(staged)
+        # Rows of a bucket are brought together, so that it is stored in few files, but a large one is split.
+        merged.hint("rebalance", "bucket").withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(staged)
         changes.unpersist()
     (
         spark.read.parquet(staged).drop("batch").write.mode("overwrite")

@@ -28,6 +28,20 @@ def test_late_deliveries_join_the_stored_rows_of_their_day(spark, sf_small, scra
     assert rows_of_spark(again, whole.columns) == want
 
 
+def test_older_versions_never_replace_the_stored_exam(spark, sf_small, scratch):
+    exams = spark.read.parquet(os.path.join(sf_small, "exam_scores.parquet"))
+    middle = exams.agg(F.percentile_approx("exam_id", 0.5)).first()[0]
+    latest = exams.groupBy("exam_id").agg(F.max("updated_at").alias("updated_at"))
+    new = exams.join(latest, ["exam_id", "updated_at"]).select(exams.columns)
+    target = os.path.join(scratch, "current")
+    for part in (new, exams.where(F.col("exam_id") < middle), exams, exams):
+        records.upsert_exams(part, target)
+    stored = spark.read.parquet(target)
+    want = records.exam_scores_upsert(spark, sf_small)
+    got = stored.withColumn("n_versions", F.size("versions").cast("long"))
+    assert rows_of_spark(got, want.columns) == rows_of_spark(want, want.columns)
+
+
 @pytest.mark.parametrize("bad", [False, True])
 def test_strict_parsing_fails_on_bad_lines_but_not_on_headers(spark, scratch, bad):
     lines = [("a.csv", 1, "score1,score2,result"), ("a.csv", 2, "40.5,50,1"), ("a.csv", 3, "60,70,0")]

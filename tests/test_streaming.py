@@ -14,9 +14,10 @@ import os
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
-from sqlcheck import rows_of_spark
+from sqlcheck import assert_same, duckdb_over, rows_of_spark
 from tabsift.plans import incidents, ingest, scoring
 from tabsift.sources.tables import read_table
+from tabsift.streaming import exam_quality
 from tabsift.streaming import incidents as incident_stream
 from tabsift.streaming import jobs as streams
 from tabsift.streaming.keyed import replace_by_key
@@ -52,7 +53,9 @@ def test_exam_stream_applies_versions_by_time_across_restarts(spark, sf_small, s
     models = read_table(spark, sf_small, "logistic_models")
     _feed(paths, lambda: streams.score_exam_stream(
         streams.table_stream(spark, landing), models, target, ckpt))
-    got = streams.read_current(spark, target, ["model_id", "exam_id"], streams.SCORED_EXAM, deleted="deleted")
+    stored = spark.read.parquet(target)
+    assert stored.count() == stored.select("model_id", "exam_id").distinct().count()
+    got = streams.scored_exams(spark, target)
     want = scoring.exam_batch_score(spark, sf_small, os.path.join(scratch, "batch"))
     cols = ["model_id", "exam_id", "probability", "prediction"]
     assert rows_of_spark(got, cols) == rows_of_spark(want, cols)
@@ -67,7 +70,7 @@ def test_conn_stream_scores_each_connection_once_across_restarts(spark, sf_small
     dictionary = scoring.saved_dictionary(spark, sf_small, scoring.CONN_DICTIONARY)
     _feed(paths, lambda: streams.score_connection_stream(
         streams.table_stream(spark, landing), trees, dictionary, target, ckpt))
-    got = streams.read_current(spark, target, ["conn_id"], streams.SCORED_CONN)
+    got = spark.read.parquet(target)
     assert got.count() == got.select("conn_id").distinct().count()
     want = scoring.conn_batch_score(spark, sf_small, os.path.join(scratch, "batch"))
     cols = ["conn_id", "prediction", "class_name"]
@@ -119,6 +122,23 @@ def test_late_attacks_join_incidents_across_restarts(spark, sf_small, scratch):
     assert rows_of_spark(got, want.columns) == rows_of_spark(want, want.columns)
 
 
+def test_late_results_and_corrections_move_predictions_between_counts(spark, sf_small, scratch):
+    # Newest versions first; predictions and results arrive in turn.
+    landings = {name: os.path.join(scratch, name) for name in ("exam_predictions", "exam_scores")}
+    cuts = [
+        _land(os.path.join(sf_small, f"{name}.parquet"), landings[name], column, 3, descending=True)
+        for name, column in (("exam_predictions", "scored_at"), ("exam_scores", "updated_at"))
+    ]
+    for path, part in [cuts[0][0], cuts[1][0]]:
+        pq.write_table(part, path)
+    target, ckpt = os.path.join(scratch, "table"), os.path.join(scratch, "ckpt")
+    later = [file for pair in zip(cuts[1][1:], cuts[0][1:]) for file in pair]
+    _feed(later, lambda: exam_quality.keep_exam_quality(
+        *[streams.table_stream(spark, landing) for landing in landings.values()], target, ckpt))
+    got = streams.read_batches(spark, f"{target}/days", exam_quality.QUALITY)
+    assert_same(got, duckdb_over(sf_small), exam_quality.EXAM_QUALITY_STREAM_SQL)
+
+
 def test_replayed_batch_replaces_rows_once(spark, scratch):
     target = f"{scratch}/table"
     rows = lambda *r: spark.createDataFrame(r, "name string, n int")

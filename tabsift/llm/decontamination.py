@@ -105,7 +105,7 @@ def _borders(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarr
 
 
 def template(
-    text: str | None, anywhere: bool = False
+    text: str | None, anywhere: bool = False, sentences: bool = False
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Template hash, slot value, hash as a plain word, and sentence of each word of a text.
 
@@ -114,7 +114,7 @@ def template(
     begins the text or a line nor follows the end of a sentence; with
     ``anywhere``, every capitalised word is one. Other words
     are hashed in lower case without ASCII punctuation; words that are nothing
-    but punctuation are left out.
+    but punctuation are left out. Without ``sentences`` they are not told apart.
     """
     raw = as_bytes(text).tobytes()
     lower = as_bytes((text or "").lower())
@@ -133,25 +133,28 @@ def template(
             words[k] = KINDS[found[0]]
             slots[k] = found[1]
     real = (last > first) | (slots > 0)
-    return words[real], slots[real], plain[real], _borders(data, starts, ends)[real]
+    sentence = _borders(data, starts, ends)[real] if sentences else np.zeros(0, dtype=np.int64)
+    return words[real], slots[real], plain[real], sentence
 
 
 def template_windows(words: np.ndarray, slots: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The hash of each run of ``size`` words, and whether it depends on the values in its slots."""
     hashes = window_hashes(words, size)
-    if not len(hashes) or not slots.any():
+    most_slots = max(size - PLAIN_WORDS, 0)
+    if not len(hashes) or np.count_nonzero(slots) <= most_slots:
         return hashes, np.zeros(len(hashes), dtype=bool)
-    n_slots = np.convolve(slots > 0, np.ones(size, dtype=int), "valid")
-    bound = (n_slots > 0) & (size - n_slots < PLAIN_WORDS)
+    bound = np.convolve(slots > 0, np.ones(size, dtype=int), "valid") > most_slots
+    if not bound.any():
+        return hashes, bound
     return np.where(bound, window_hashes(np.where(slots > 0, mix(words ^ slots), words), size), hashes), bound
 
 
 def short_sentences(
-    words: np.ndarray, slots: np.ndarray, sentence: np.ndarray
+    words: np.ndarray, slots: np.ndarray, sentence: np.ndarray, sizes: list[int]
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Hashes and places of whole sentences or lines, or several in a row, of fewer than five words."""
+    """Hashes and places of whole sentences or lines, or several in a row, that have one of ``sizes`` in words."""
     begins = np.flatnonzero(np.diff(sentence, prepend=-1, append=-1))
-    for size in range(1, WINDOW_WORDS):
+    for size in sizes:
         where = np.intersect1d(begins, begins - size, assume_unique=True)
         if len(where):
             runs = where[:, None] + np.arange(size)
@@ -192,11 +195,12 @@ def item_windows(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     return np.concatenate(hashes), np.concatenate(places), slots, counts
 
 
-def _windows(allowed: np.ndarray | None):
+def _windows(allowed: np.ndarray | None, short_sizes: list[int]):
     """A function from batches of ``id, text`` to their template windows.
 
     With ``allowed``, the texts are documents, and only windows whose bit is
-    set are returned. Without it they are benchmark items.
+    set are returned, and short sentences of ``short_sizes``. Without it they are
+    benchmark items.
     """
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -207,10 +211,12 @@ def _windows(allowed: np.ndarray | None):
                     hashes, where, slots, counts = item_windows(text.as_py())
                     counts = counts[where]
                 else:
-                    words, slots, _, sentence = template(text.as_py())
+                    words, slots, _, sentence = template(text.as_py(), sentences=bool(short_sizes))
                     hashes, _ = template_windows(words, slots, WINDOW_WORDS)
-                    parts = [(hashes, np.arange(len(hashes))), *short_sentences(words, slots, sentence)]
-                    hashes, where = (np.concatenate(part) for part in zip(*parts))
+                    where = np.arange(len(hashes))
+                    if short_sizes:
+                        parts = [(hashes, where), *short_sentences(words, slots, sentence, short_sizes)]
+                        hashes, where = (np.concatenate(part) for part in zip(*parts))
                     bit = (hashes >> U64(64 - FILTER_BITS)).astype(np.int64)
                     held = np.flatnonzero((allowed[bit >> 3] >> (bit & 7)) & 1)
                     hashes, where = hashes[held], where[held]
@@ -232,10 +238,10 @@ def _windows(allowed: np.ndarray | None):
     return found
 
 
-def _window_rows(texts: DataFrame, allowed: np.ndarray | None = None) -> DataFrame:
+def _window_rows(texts: DataFrame, allowed: np.ndarray | None, short_sizes: list[int]) -> DataFrame:
     kind = texts.schema["id"].dataType.simpleString()
     return texts.mapInArrow(
-        _windows(allowed), f"id {kind}, window long, place long, slots array<long>, counts boolean"
+        _windows(allowed, short_sizes), f"id {kind}, window long, place long, slots array<long>, counts boolean"
     )
 
 
@@ -270,12 +276,13 @@ def contaminated_documents(
     together under a null id. Other columns are not read.
     """
     items = benchmark.select(F.col(item_col).alias("id"), F.col("text"))
-    known = write_and_read(_window_rows(items), "item_windows")
+    known = write_and_read(_window_rows(items, None, []), "item_windows")
     sizes = known.groupBy(F.col("id").alias("item")).agg(
         F.count_distinct(F.when(F.col("counts"), F.col("place"))).alias("n_windows")
     )
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    hits = _window_rows(texts, _bitmap(known))
+    short = known.select(F.size("slots").alias("size")).where(F.col("size") < WINDOW_WORDS).distinct()
+    hits = _window_rows(texts, _bitmap(known), sorted(row["size"] for row in short.collect()))
 
     # One placement of an item in a document: all its words are moved equally far.
     # A name that the document shows as a plain word is the item's own.

@@ -5,6 +5,9 @@ entities get different ones. Surrogates come from a keyed hash of the entity,
 so documents are rewritten where they stand. Only entities whose first
 surrogate is taken, by another entity or by one that really occurs in the
 texts, are given another try; those few are then joined to their documents.
+
+No entity is written to a work folder: tables hold its keyed hash and its
+shape, in which all letters and digits that could tell it are masked.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ import re
 import secrets
 from collections.abc import Callable, Iterator
 from hashlib import blake2b
+from itertools import product
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +39,9 @@ GIVEN_NAMES = {
     "Lauren Léa Lena Leonie Linda Lisa Lucia Lucy Manon Margaret Maria María Marie Marta Martha Mary Megan Melissa "
     "Michelle Monika Nancy Natalie Nicole Nina Olivia Pamela Patricia Paula Petra Pilar Priya Rachel Rebecca Renate Rosa "
     "Ruth Sabine Samantha Sandra Sara Sarah Sharon Silvia Sofia Sophia Sophie Stephanie Susan Susanne Teresa Theresa "
-    "Ursula Valentina Valérie Victoria Virginia Yolanda Yuki Zoe",
+    "Ursula Valentina Valérie Victoria Virginia Yolanda Yuki Zoe "
+    "Aaliyah Adwoa Amaka Ananya Anjali Ayşe Bukola Chioma Deepika Elif Folake Funmilayo Haruka Ifeoma Jing Kavita Khadija "
+    "Lakshmi Layla Meera Mei Mariam Minji Nasreen Ngozi Noor Pooja Sakura Seoyeon Sunita Xiu Yetunde Yasmin Zainab Zanele",
     ("latin", "m"): "Aaron Adam Ahmed Alan Albert Alejandro Alessandro Alexander Ali Álvaro Andreas Andrew Anthony Antoine "
     "Antonio Arthur Benjamin Bernd Brandon Brian Bruno Carl Carlos Charles Christian Christopher Daniel David Dennis "
     "Diego Dieter Donald Douglas Edward Emmanuel Enrique Eric Ethan Felix Fernando Francisco Frank François Gary George "
@@ -44,18 +50,46 @@ GIVEN_NAMES = {
     "Kenneth Kevin Klaus Larry Lars Lorenzo Louis Luca Lucas Luis Lukas Manuel Marco Mark Markus Martin Matteo Matthew "
     "Michael Michel Miguel Mohamed Mohammed Nathan Nicholas Nicolas Noah Oliver Omar Oscar Pablo Patrick Paul Pedro Peter "
     "Philip Philippe Pierre Rafael Rahul Ralf Raymond Ricardo Richard Robert Roger Ronald Ryan Samuel Scott Sebastian "
-    "Stefan Stephen Steven Thomas Timothy Tobias Tyler Vincent Walter Werner William Wolfgang Zachary",
+    "Stefan Stephen Steven Thomas Timothy Tobias Tyler Vincent Walter Werner William Wolfgang Zachary "
+    "Abdullah Adebayo Amit Arjun Babatunde Bongani Chidi Chinedu Emeka Haruto Hao Jamal Kelechi Kenji Khalid Kofi Kwame "
+    "Mehmet Minjun Mustafa Obinna Olumide Oluwaseun Rajesh Sanjay Sipho Suresh Takeshi Thabo Tunde Vijay Vikram Wei Yusuf",
     ("cyrillic", "f"): "Александра Алина Алла Анастасия Анна Валентина Вера Виктория Галина Дарья Евгения Екатерина Елена "
     "Ирина Ксения Лариса Людмила Марина Мария Надежда Наталья Нина Оксана Ольга Полина Светлана Софья Тамара Татьяна Юлия",
     ("cyrillic", "m"): "Александр Алексей Анатолий Андрей Антон Артём Борис Вадим Валерий Василий Виктор Виталий Владимир "
     "Вячеслав Геннадий Георгий Григорий Денис Дмитрий Евгений Иван Игорь Кирилл Константин Леонид Максим Михаил Никита "
     "Николай Олег Павел Пётр Роман Сергей Степан Юрий",
 }
-SURNAMES = {
-    "latin": "Anderson Baker Bauer Becker Bernard Carter Fischer Garcia Harris Keller Lambert Martin Moreau Navarro "
-    "Ortega Parker Richter Robinson Schneider Torres Turner Vidal Wagner Walker Weber",
-    "cyrillic": "Волков Зайцев Козлов Кузнецов Лебедев Морозов Новиков Павлов Смирнов Соколов",
+# A surrogate's surname has one part of each group, so that clashes stay rare with very many persons.
+_MIDDLES = "ал ар ат ем ен ер ик ил ин ис ит ов ок ол он ор ос от ул ун уш ян".split()
+SURNAME_PARTS = {
+    "latin": [
+        "Al Bar Bel Ben Bor Bran Cal Car Cor Dal Dar Del Dor El Fal Far Fen Gar Gil Hal Har Hol Jar Kar Kel Kir Lam Lan "
+        "Lor Mal Mar Mel Mor Nor Or Pal Per Quin Ral Ros Sal Sel Tal Tor Val Var Wal Wen Win Yar".split(),
+        ["".join(pair) for pair in product("bdglmnrstv", "aeio")],
+        "bach berg brook by combe cott dale den field ford gate grave ham hurst king land ley low man mead mere mont more "
+        "ner ridge shaw son stead stock stone thorpe ton tree ville ward well wick wood worth".split(),
+    ],
+    "cyrillic": [
+        "Бел Бор Вол Гор Дар Ерм Жар Зар Кал Кар Кол Лар Мал Мар Мор Нов Ор Пав Пол Рог Сав Сал Сев Сок Тар Тим Фед Хар "
+        "Чер Юр".split(),
+        _MIDDLES, _MIDDLES, "ов ев ин".split(),
+    ],
 }
+# Family names that stand before the given name.
+FAMILY_FIRST = "Chen Guo Huang Liu Luo Nguyen Tran Wang Zhang Zhao Zhou Zhu".split()
+# After a name, these words make it the name of a place or an organisation.
+PLACES = (
+    "Abbey Academy Airport Avenue Bay Beach Boulevard Bridge Building Castle Cathedral Center Centre Church City Club "
+    "College Company Corporation Council County Creek Democrats District Falls Foundation Gardens Group Harbour Hospital "
+    "Hotel Inc Institute Island Islands Library Ltd Mountain Museum Palace Party Plaza Prize River Road School Society "
+    "Springs Square Stadium Station Street Theatre Tower Union University Valley Village"
+).split()
+# Names that are ordinary words too: alone, they name a person only where the words around them say so.
+ORDINARY = set(
+    "Baker Ball Bell Best Bishop Black Brown Bush Carol Christian Cook Day Fox Frank Grace Grant Gray Green Hall Hill Hope "
+    "Jean King Lake Lane Little Long Love Mark Miller Park Power Price Rich Rose Rice Sharp Short Small Stone Strong "
+    "Summer Virginia White Winter Wolf Wood Woods Young".split()
+)
 # Titles that a person's name follows, by the gender that they tell.
 TITLES = {
     "f": "Mrs Ms Miss Madam Lady Frau Mme Madame Mlle Mademoiselle Sra Señora Srta Señorita Signora госпожа Госпожа",
@@ -68,6 +102,13 @@ KIND_OF_NAME = {name: key for key, names in GIVEN.items() for name in names}
 NAME = r"[^\W\d_a-zß-ÿа-яё][^\W\d_]*(?:[-'’][^\W\d_a-zß-ÿа-яё][^\W\d_]+)*(?<=[^\W\d_]{2})"
 TITLE = re.compile(rf"(?:(?:{'|'.join(GENDER_OF_TITLE)})\.? )+")
 SHORT_MENTION = re.compile(rf"\b{NAME}")
+NO_PLACE = rf"(?![^\W\d_]| (?:{'|'.join(PLACES)})\b)"
+NAMED_PLACE = re.compile(rf" (?:{'|'.join(PLACES)})\b")
+INSIDE_SENTENCE = re.compile(r"[^\W_A-Z][,;]? $")
+# What follows a person that begins a sentence: a mark, or a verb.
+ACTS = re.compile(
+    r"['’]s\b|[^\w\s]|\s*$| (?:and|can|could|did|does|had|has|is|said|says|was|went|who|will|would|[a-z]+ed)\b"
+)
 
 # Country codes, and how many digits follow the common ones. Others have 7 to 12:
 # as many as stand there, so that none of the number is left.
@@ -84,15 +125,26 @@ PHONE_FORMS = [
 # What a phone number keeps: the country code, and the 0 before an area code.
 PHONE_HEAD = re.compile(rf"(?:\+|00){COUNTRY}(?:[ .-]?\(0\))?|\(?0")
 
+# What a key keeps: the beginning that tells its issuer.
+KEY_HEAD = (
+    r"(?:A[KS]IA|AIza|gh[oprsu]_|github_pat_|glpat-|hf_|sk-(?:[a-z]+-)?|[rs]k_(?:live|test)_|xox[abprs]-)"
+)
+HEADS = {"phone": PHONE_HEAD, "key": re.compile(KEY_HEAD), "account": re.compile("[A-Z]{2}")}
+
+HEX = "[0-9A-Fa-f]{1,4}"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 PATTERNS = {
     "email": r"(?<![\w.+-])[\w.+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "secret": r"(?<![A-Za-z0-9])(?=[a-f]*\d)(?=\d*[a-f])[0-9a-f]{24,}(?![A-Za-z0-9])",
+    "key": rf"{KEY_HEAD}(?=[A-Za-z_-]*\d)[A-Za-z0-9_-]{{16,}}(?![A-Za-z0-9])",
+    "account": r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+    "address6": rf"(?=[A-Fa-f]*\d)(?<![\w:])(?:(?:{HEX}:){{7}}{HEX}|(?:{HEX}:){{1,6}}(?::{HEX}){{1,6}})(?![\w:])",
     "address": rf"(?<![\w.]){OCTET}(?:\.{OCTET}){{3}}(?!\.?\d)",
     "phone": rf"(?=[+(\d])(?<![\w+])(?<!\d[.-])(?:{'|'.join(rf'{form}(?!\d)' for form in PHONE_FORMS)})(?![^\W\d])",
     "number": r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])",
     "taxpayer": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
-    "person": rf"(?=[^\W\d_a-z])\b(?:{TITLE.pattern}{NAME}(?: {NAME})?|(?:{'|'.join(KIND_OF_NAME)}) {NAME})",
+    "person": rf"(?=[^\W\d_a-z])\b(?:{TITLE.pattern}{NAME}(?: {NAME})?|(?:{'|'.join([*KIND_OF_NAME, *FAMILY_FIRST])}) "
+    rf"(?!(?:{'|'.join(PLACES)})\b){NAME}|(?:(?<=[Nn]ame is )|(?<=Name: )|(?<=[Ss]igned by )){NAME} {NAME}){NO_PLACE}",
 }
 # No entity begins inside a word; saying so first spares a try of each pattern there.
 ENTITY = re.compile(
@@ -127,9 +179,16 @@ def canonical(kind: str, value: str) -> str:
         value = value[len(_phone_head(value)) :]
     if kind in ("phone", "number", "taxpayer"):
         return re.sub(r"\D", "", value)
+    if kind == "account":
+        return value.replace(" ", "")
     if kind == "person":
         return " ".join(_person(value)[1:]).strip().lower()
-    return value if kind == "secret" else value.lower()
+    return value if kind in ("secret", "key") else value.lower()
+
+
+def hidden_name(key: bytes, kind: str, value: str) -> str:
+    """A keyed hash that stands for an entity, however it is written."""
+    return blake2b(f"{kind}\0{canonical(kind, value)}".encode(), key=key, digest_size=16).hexdigest()
 
 
 def _passes_luhn(digits: str) -> bool:
@@ -138,56 +197,97 @@ def _passes_luhn(digits: str) -> bool:
     return sum(d - 9 if d > 9 else d for d in doubled) % 10 == 0
 
 
-def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
-    """The replacement of an entity, written like ``value`` is written.
+def _account_check(account: str) -> int:
+    """The remainder that is 1 for a valid international account number."""
+    plain = account.replace(" ", "")
+    return int("".join(str(int(char, 36)) for char in plain[4:] + plain[:4])) % 97
+
+
+def shape(kind: str, value: str) -> str:
+    """How an entity is written, and no more: what a surrogate has in common with it.
+
+    Letters and digits are masked, but for country codes, top-level domains,
+    titles and issuers. Behind a tab follow, for persons, script, gender and
+    whether there is a given name, and for numbers whether check digits fit.
+    """
+    if kind == "person":
+        title, given, surname = _person(value)
+        script, gender = _kind_of_name(given, surname)
+        if not given:
+            gender = GENDER_OF_TITLE[title.split()[0].rstrip(".")] or gender
+        return "\t".join([title, script, gender, "given" if given else ""])
+    found = HEADS[kind].match(value) if kind in HEADS else None
+    head = found[0] if found else ""
+    kept = value.rindex(".") if kind == "email" else len(value)
+    masked = re.sub(r"\d", "5", value[len(head) : kept])
+    masked = re.sub(r"[^\W\d_]", lambda letter: "A" if letter[0].isupper() else "a", masked)
+    fits = kind == "number" and _passes_luhn(canonical(kind, value)) or kind == "account" and _account_check(value) == 1
+    return f"{head}{masked}{value[kept:]}\t{'fits' if fits else ''}"
+
+
+def surrogate(key: bytes, kind: str, entity: str, written: str, attempt: int = 0) -> str:
+    """The replacement of the entity with this hidden name and shape.
 
     Letters become letters and digits digits, in the same case and places.
-    E-mail addresses keep their top-level domain, phone numbers their country
-    code, persons their title; network addresses stay valid, and so do card
-    check digits.
+    E-mail addresses keep their top-level domain, phone and account numbers
+    their country code, keys their issuer, persons their title; network
+    addresses stay valid, and so do check digits.
     """
-    of = canonical(kind, value)
     # Characters are replaced from the last to the first, so that different
     # ways to write a number draw the same digits.
-    seed = f"{kind}\0{of}\0{attempt}".encode()
-    size = max(64, len(value))
+    seed = f"{kind}\0{entity}\0{attempt}".encode()
     stream = b"".join(
-        blake2b(seed, key=key, salt=k.to_bytes(8, "little")).digest() for k in range(size // 64 + 1)
+        blake2b(seed, key=key, salt=k.to_bytes(8, "little")).digest() for k in range(len(written) // 64 + 1)
     )
     if kind == "person":
-        title, given, surname = _person(value)
-        script, gender = _kind_of_name(given, surname)
-        names, surnames = GIVEN[script, gender], SURNAMES[script].split()
-        parts = [surnames[b % len(surnames)] for b in stream[1 : 2 + attempt // 2]]
-        first = f"{names[stream[0] % len(names)]} " if given else ""
-        return f"{title}{first}{'-'.join(parts)}"
+        title, script, gender, given = written.split("\t")
+        names, draws = GIVEN[script, gender], iter(stream[1:])
+        surnames = [
+            "".join(part[next(draws) % len(part)] for part in SURNAME_PARTS[script])
+            + ("а" if (script, gender) == ("cyrillic", "f") else "")
+            for _ in range(1 + min(attempt // 2, 8))
+        ]
+        return f"{title}{names[stream[0] % len(names)] + ' ' if given else ''}{'-'.join(surnames)}"
     if kind == "address":
         return ".".join(str(1 + b % 254) for b in stream[:4])
-    kept = len(value)
-    if kind == "email":
-        kept = value.rindex(".")
-    head = _phone_head(value) if kind == "phone" else ""
+    value, fits = written.split("\t")
+    found = HEADS[kind].match(value) if kind in HEADS else None
+    head = found[0] if found else ""
+    kept = value.rindex(".") if kind == "email" else len(value)
+    letters = "abcdef" if kind in ("secret", "address6") else "abcdefghijklmnopqrstuvwxyz"
     made = []
     draws = iter(stream)
     for char in reversed(value[len(head) : kept]):
-        if char.isdecimal():
+        if char == "5":
             made.append(str(next(draws) % 10))
-        elif char.isalpha():
-            letters = "abcdef" if kind == "secret" else "abcdefghijklmnopqrstuvwxyz"
+        elif char in "aA":
             letter = letters[next(draws) % len(letters)]
-            made.append(letter.upper() if char.isupper() else letter)
+            made.append(letter.upper() if char == "A" else letter)
         else:
             made.append(char)
     text = head + "".join(reversed(made)) + value[kept:]
-    if kind == "number" and _passes_luhn(of):
+    if fits and kind == "number":
         stem = text[:-1]
         digits = re.sub(r"\D", "", stem)
         text = stem + next(d for d in "0123456789" if _passes_luhn(digits + d))
+    elif fits:
+        text = f"{head}{98 - _account_check(f'{head}00{text[4:]}'):02}{text[4:]}"
     if attempt >= WIDEN_AFTER and kind in ("email", "secret"):
         text = "abcdef"[stream[-1] % 6] * (attempt - WIDEN_AFTER + 1) + text
     return text
 
 
+def _names_a_person(mention: re.Match) -> bool:
+    """Whether a part of a name that stands alone means the person: not in "Green Party" or "Green tea"."""
+    text, start, end = mention.string, mention.start(), mention.end()
+    after = text[end : end + 40]
+    if NAMED_PLACE.match(after):
+        return False
+    if mention[0] not in ORDINARY or ACTS.match(after):
+        return True
+    return bool(INSIDE_SENTENCE.search(text[max(start - 3, 0) : start])) and not after[1:2].isupper()
+
+
 def rewrite(text: str | None, key: bytes, attempts: dict[tuple[str, str], int]) -> tuple[str | None, int]:
     """The text with all its entities replaced, and the number of replacements.
 
@@ -195,7 +295,10 @@ def rewrite(text: str | None, key: bytes, attempts: dict[tuple[str, str], int])
     same part of that person's surrogate.
     """
     found = [(m, m.lastgroup, m[0]) for m in ENTITY.finditer(text or "")]
-    made = [surrogate(key, kind, value, attempts.get((kind, canonical(kind, value)), 0)) for _, kind, value in found]
+    made = []
+    for _, kind, value in found:
+        entity = hidden_name(key, kind, value)
+        made.append(surrogate(key, kind, entity, shape(kind, value), attempts.get((kind, entity), 0)))
     people = [(k, *_person(value)) for k, (_, kind, value) in enumerate(found) if kind == "person"]
     parts: dict[str | tuple[str, str], str] = {}
     for k, _, given, surname in people:
@@ -214,8 +317,10 @@ def rewrite(text: str | None, key: bytes, attempts: dict[tuple[str, str], int])
 
     def shorten(match: re.Match) -> str:
         nonlocal mentions
-        mentions += match[0] in parts
-        return parts.get(match[0], match[0])
+        if match[0] not in parts or not _names_a_person(match):
+            return match[0]
+        mentions += 1
+        return parts[match[0]]
 
     for (match, _, _), new in zip([*found, (None, "", "")], [*made, ""]):
         between = (text or "")[at : match.start() if match else None]
@@ -224,41 +329,48 @@ def rewrite(text: str | None, key: bytes, attempts: dict[tuple[str, str], int])
     return "".join(pieces) if text else text, len(found) + mentions
 
 
-def _entities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = [
-            (at, match.lastgroup, canonical(match.lastgroup, match[0]), match[0])
-            for at, text in enumerate(batch.column("text"))
-            for match in ENTITY.finditer(text.as_py() or "")
-        ]
-        at, *columns = zip(*rows) if rows else [[]] * 4
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("id").take(pa.array(at, pa.int64()))]
-            + [pa.array(column, pa.string()) for column in columns],
-            names=["id", "kind", "entity", "written"],
-        )
+def _entities(key: bytes) -> Callable:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [
+                (at, kind := match.lastgroup, hidden_name(key, kind, match[0]), shape(kind, match[0]))
+                for at, text in enumerate(batch.column("text"))
+                for match in ENTITY.finditer(text.as_py() or "")
+            ]
+            at, *columns = zip(*rows) if rows else [[]] * 4
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id").take(pa.array(at, pa.int64()))]
+                + [pa.array(column, pa.string()) for column in columns],
+                names=["id", "kind", "entity", "shape"],
+            )
+
+    return find
 
 
 def _further_tries(found: DataFrame, key: bytes) -> DataFrame:
-    """Entities that cannot have their first surrogate: ``kind, entity, attempt``."""
+    """Entities that cannot have their first surrogate: ``kind, entity, attempt``.
+
+    Of entities with the same surrogate the most frequent one keeps it, so a
+    name that is in very many documents hardly ever has to be joined to them.
+    """
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = batch.to_pylist()
             made = [
-                canonical(r["kind"], surrogate(key, r["kind"], r["written"], r["attempt"])) for r in rows
+                hidden_name(key, r["kind"], surrogate(key, r["kind"], r["entity"], r["shape"], r["attempt"]))
+                for r in batch.to_pylist()
             ]
             yield batch.append_column("made", pa.array(made, pa.string()))
 
-    schema = "kind string, entity string, written string, attempt int, made string"
+    schema = "kind string, entity string, shape string, rarity long, attempt int, made string"
     real = write_and_read(
-        found.groupBy("kind", "entity").agg(F.min("written").alias("written")), "entities"
+        found.groupBy("kind", "entity").agg(F.min("shape").alias("shape"), (-F.count("*")).alias("rarity")), "entities"
     )
     drawn = real.withColumn("attempt", F.lit(0)).mapInArrow(draw, schema)
     while True:
         drawn = write_and_read(drawn, "surrogates")
         first = drawn.groupBy("kind", "made").agg(
-            F.min(F.struct("attempt", "entity")).alias("first"), F.count("*").alias("sharing")
+            F.min(F.struct("attempt", "rarity", "entity")).alias("first"), F.count("*").alias("sharing")
         )
         taken = first.join(
             real.select("kind", F.col("entity").alias("made"), F.lit(True).alias("occurs")),
@@ -266,7 +378,7 @@ def _further_tries(found: DataFrame, key: bytes) -> DataFrame:
         ).where("sharing > 1 or occurs")
         clashes = write_and_read(
             drawn.join(taken, ["kind", "made"]).where("occurs or entity <> first.entity")
-            .select("kind", "entity", "written", (F.col("attempt") + 1).cast("int").alias("attempt")),
+            .select("kind", "entity", "shape", "rarity", (F.col("attempt") + 1).cast("int").alias("attempt")),
             "clashes",
         )
         if clashes.isEmpty():
@@ -281,9 +393,11 @@ def replace_personal_data(
 ) -> DataFrame:
     """The documents with personal data replaced, in the same columns and rows.
 
-    Replaced are e-mail and network addresses, phone, card and taxpayer
-    numbers, hexadecimal secrets, and persons named by a title or by a listed
-    given name and a surname, with later mentions of either name. ``key`` decides the surrogates: the same key gives the same
+    Replaced are e-mail and network addresses, phone, card, account and
+    taxpayer numbers, hexadecimal secrets, keys of well-known issuers, and
+    persons named by a title, by a listed given name and a surname, or after
+    words like "name is", with later mentions of either name. Names of places
+    and organisations such as "Victoria Station" stay. ``key`` decides the surrogates: the same key gives the same
     ones. With ``count_as`` the number of replaced entities is added under
     that name. Null and empty texts stay as they are; all other columns are
     passed through.
@@ -292,7 +406,7 @@ def replace_personal_data(
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
     found = write_and_read(
-        texts.mapInArrow(_entities, f"id {kind}, kind string, entity string, written string"), "found"
+        texts.mapInArrow(_entities(hidden), f"id {kind}, kind string, entity string, shape string"), "found"
     )
     again = _further_tries(found, hidden)
 

@@ -8,12 +8,18 @@ back. The loss mask covers what the assistant says.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from hashlib import sha256
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, StructType
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 TRAINED_ROLE = "assistant"
+SPANS = ArrayType(StructType().add("start", IntegerType()).add("length", IntegerType()))
 # The parser refuses texts above this many characters, and much larger records.
 PARSED_CHARS = 20_000_000
 
@@ -64,6 +70,14 @@ LAYOUTS = [
 ]
 
 
+def fingerprint(field_names: str) -> str:
+    """The hash that tells a layout."""
+    return sha256(field_names.encode()).hexdigest()
+
+
+LAYOUT_OF = {fingerprint(fields): (schema, mapping) for fields, schema, mapping in LAYOUTS}
+
+
 def _field_names(kind: DataType) -> str:
     """The nested field names of a column's type, as ``LAYOUTS`` has them."""
     if isinstance(kind, ArrayType):
@@ -77,8 +91,9 @@ def _field_names(kind: DataType) -> str:
 def canonical_turns(records: DataFrame, record_col: str = "record") -> DataFrame:
     """Add ``turns``, an array of ``role, text``, to records given as structs of texts or as JSON text.
 
-    The layout is told by the nested field names: those of the column's type,
-    or a hash of each JSON record's; the types of JSON values don't matter.
+    The layout is told by a hash of the nested field names: those of the
+    column's type, or each JSON record's own; the types of JSON values don't
+    matter.
     ``turns`` is null for records that are null or no JSON, or have an unknown
     layout. Null roles and texts become empty. JSON that is too large for the
     parser is an error; structs have no such limit.
@@ -87,15 +102,12 @@ def canonical_turns(records: DataFrame, record_col: str = "record") -> DataFrame
     kind = records.schema[record_col].dataType
     if isinstance(kind, StructType):
         record = F.col(record_col)
-        for fields, _, mapping in LAYOUTS:
-            if fields == _field_names(kind):
-                turns = F.when(record.isNotNull(), mapping(record))
-        return records.withColumn("turns", turns)
+        _, mapping = LAYOUT_OF.get(fingerprint(_field_names(kind)), (None, lambda _: turns))
+        return records.withColumn("turns", F.when(record.isNotNull(), mapping(record)))
     parsed = F.try_parse_json(record_col)
     names = F.regexp_replace(F.schema_of_variant(parsed), r": [A-Z]+(\(\d+,\d+\))?(?=[,>])", "")
-    for fields, schema, mapping in LAYOUTS:
-        known = F.xxhash64(names) == F.xxhash64(F.lit(fields))
-        turns = F.when(known, mapping(F.from_json(record_col, schema))).otherwise(turns)
+    for known, (schema, mapping) in LAYOUT_OF.items():
+        turns = F.when(F.sha2(names, 256) == known, mapping(F.from_json(record_col, schema))).otherwise(turns)
     refused = parsed.isNull() & (F.char_length(record_col) > PARSED_CHARS)
     message = F.lit(f"A record of more than {PARSED_CHARS} characters cannot be parsed as JSON")
     return records.withColumn("turns", F.when(refused, F.raise_error(message)).otherwise(turns))
@@ -110,6 +122,36 @@ def _unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
+@F.pandas_udf(SPANS)
+def _trained_spans(turns: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """Where the trained texts are, from ``head, text, trained`` of each turn: sizes in characters."""
+    for batch in turns:
+        found = []
+        for row in batch:
+            if row is None:
+                found.append(None)
+                continue
+            head, text = (np.array([turn[part] for turn in row], dtype=np.int64) for part in ("head", "text"))
+            ends = np.cumsum(head + text + len(TURN_END) + 1)
+            starts = ends - text - len(TURN_END) - 1
+            found.append([
+                {"start": int(start), "length": int(length)}
+                for start, length, turn in zip(starts, text, row) if turn["trained"]
+            ])
+        yield pd.Series(found, index=batch.index, dtype=object)
+
+
+@F.pandas_udf(StringType())
+def _under_mask(parts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    """The stretches of a text that its spans name, as they stand there, joined."""
+    for texts, spans in parts:
+        yield pd.Series([
+            None if text is None or row is None
+            else "".join(text[span["start"] : span["start"] + span["length"]] for span in row)
+            for text, row in zip(texts, spans)
+        ], index=texts.index, dtype=object)
+
+
 def format_turns(chats: DataFrame) -> DataFrame:
     """Add ``formatted`` and its loss mask ``loss_spans`` to rows with ``turns``.
 
@@ -125,29 +167,16 @@ def format_turns(chats: DataFrame) -> DataFrame:
     texts = F.transform("turns", lambda t: _escape(t["text"]))
     end = F.lit(TURN_END + "\n")
     written = chats.withColumns({"_heads": heads, "_texts": texts})
-    sizes = F.zip_with(
-        "_heads", "_texts",
-        lambda h, t: F.struct(F.char_length(h).alias("head"), F.char_length(t).alias("text")),
-    )
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,length:int>>").alias("spans"))
-    spans = F.aggregate(
-        sizes, empty,
-        lambda done, size: F.struct(
-            (done["at"] + size["head"] + size["text"] + len(TURN_END) + 1).alias("at"),
-            F.array_append(
-                done["spans"],
-                F.struct((done["at"] + size["head"]).alias("start"), size["text"].alias("length")),
-            ).alias("spans"),
+    sizes = F.transform(
+        F.arrays_zip(F.col("_heads").alias("head"), F.col("_texts").alias("text"), F.col("turns.role").alias("role")),
+        lambda t: F.struct(
+            F.char_length(t["head"]).alias("head"), F.char_length(t["text"]).alias("text"),
+            (t["role"] == TRAINED_ROLE).alias("trained"),
         ),
-        lambda done: done["spans"],
     )
-    trained = F.transform("turns", lambda t: t["role"] == TRAINED_ROLE)
     return written.withColumns({
         "formatted": F.array_join(F.zip_with("_heads", "_texts", lambda h, t: F.concat(h, t, end)), ""),
-        "loss_spans": F.transform(
-            F.filter(F.arrays_zip(spans.alias("span"), trained.alias("trained")), lambda s: s["trained"]),
-            lambda s: s["span"],
-        ),
+        "loss_spans": _trained_spans(sizes),
     }).drop("_heads", "_texts")
 
 
@@ -166,9 +195,8 @@ def read_turns(formatted: Column | str) -> Column:
 
 def read_trained_text(formatted: Column, loss_spans: Column) -> Column:
     """All text under the loss mask, as it was before formatting."""
-    return F.array_join(
-        F.transform(loss_spans, lambda s: _unescape(F.substring(formatted, s["start"] + 1, s["length"]))), ""
-    )
+    # Escapes never reach over the end of a text, so the joined texts can be read at once.
+    return _unescape(_under_mask(formatted, loss_spans))
 
 
 def records_of_turns(rows: DataFrame) -> DataFrame:

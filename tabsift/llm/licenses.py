@@ -20,11 +20,11 @@ from tabsift.sources.tables import read_table
 # break or the end of a sentence, and for a comment word that begins a line.
 BLANK = r"(?: |\n(?:dnl |rem )?)"
 UNDER = (
-    r"(?:(?:this|the|all)(?: \S+){1,6}? (?:is|are) )?(?:dual )?"
+    r"(?:licen[sc]e |(?:(?:this|the|all)(?: \S+){1,6}? (?:is|are) )?(?:dual )?"
     r"(?:licensed|released|distributed|published|provided|(?:made )?available) under "
-    r"(?:an? |the )?(?:terms (?:and conditions )?of (?:an? |the )?)?"
+    r"(?:either (?:of )?)?(?:an? |the )?(?:terms (?:and conditions )?of (?:an? |the )?)?)"
 )
-DETAILS = r"(?: the license)?(?: (?:see|which)(?: \S+){1,14}?)?"
+DETAILS = r"(?: the license)?(?: at your option)?(?: (?:see|which)(?: \S+){1,14}?)?"
 LATER = r" or (?:at your option )?(?:any )?later(?: version)?"
 
 # Names after "licensed under", by the licence that they mean.
@@ -33,9 +33,13 @@ NAMES = {
     "Apache-2.0": r"apache(?: software)?(?: licen[sc]e)?(?: version| v)? ?2(?: 0)?(?: licen[sc]e)?",
     "MPL-2.0": r"(?:mozilla public licen[sc]e|mpl)(?: mpl)?(?: version| v)? ?2(?: 0)?",
     "EPL-2.0": r"(?:eclipse public licen[sc]e|epl)(?: epl)?(?: version| v)? ?2(?: 0)?",
+    "EPL-1.0": r"(?:eclipse public licen[sc]e|epl)(?: epl)?(?: version| v)? ?1(?: 0)?",
+    "EUPL-1.2": r"(?:european union public licen[sc]e|eupl)(?: eupl)?(?: version| v)? ?1 2",
+    "OFL-1.1": r"(?:sil )?(?:open font licen[sc]e|ofl)(?: ofl)?(?: version| v)? ?1 1",
     "ISC": r"isc(?: licen[sc]e)?",
     "BSD-2-Clause": r"(?:bsd 2 clause|2 clause bsd|simplified bsd)(?: licen[sc]e)?",
     "BSD-3-Clause": r"(?:bsd 3 clause|3 clause bsd|(?:new|modified) bsd)(?: licen[sc]e)?",
+    "BSD": r"bsd(?: licen[sc]e)?",
     "CC0-1.0": r"(?:creative commons )?(?:cc0|zero)(?: 1 0)?(?: universal)?(?: licen[sc]e)?",
 }
 CC_TERMS = {
@@ -114,9 +118,13 @@ RULES += [
         (["BSD terms", "BSD source", "BSD advertising"], "BSD-4-Clause"),
         (["BSD terms", "BSD source", "BSD names"], "BSD-3-Clause"), (["BSD terms", "BSD source"], "BSD-2-Clause"),
         (["BSD-3-Clause named"], "BSD-3-Clause"), (["BSD-2-Clause named"], "BSD-2-Clause"),
+        (["BSD named"], "BSD"),
     ],
     [(["MPL-2.0 notice"], "MPL-2.0"), (["MPL-2.0 named"], "MPL-2.0"), (["MPL-2.0 title"], "MPL-2.0")],
     [(["EPL-2.0 named"], "EPL-2.0")],
+    [(["EPL-1.0 named"], "EPL-1.0")],
+    [(["EUPL-1.2 named"], "EUPL-1.2")],
+    [(["OFL-1.1 named"], "OFL-1.1")],
     [(["ISC grant"], "ISC"), (["ISC named"], "ISC")],
     [(["Unlicense grant"], "Unlicense")],
     [(["Zlib grant"], "Zlib")],
@@ -124,6 +132,11 @@ RULES += [
 ]
 
 WORDINGS = {meaning: wording.replace(" ", BLANK) for meaning, wording in SENTENCES.items()}
+# A second licence in one sentence, "under A or B", "under A and the texts under B": it gets a sentence of its own.
+ANY_NAME = rf"(?:{'|'.join([*NAMES.values(), r'(?:gnu )?[al]?gpl(?: version| v)? ?[1-3](?: [01])?'])})"
+SECOND_NAME = (
+    rf"(under (?:either (?:of )?)?(?:an? |the )?{ANY_NAME}) (?:and|or)(?: (?:\S+ ){{0,4}}?under)?(?: an?| the)? (?={ANY_NAME}\b)"
+).replace(" ", BLANK)
 # A list number may stand before a sentence.
 KNOWN = rf"(?<![^\n])(?:dnl |rem )?(?:[0-9a-d] )?({'|'.join(WORDINGS.values())})(?![^\n])"
 # A run of marks and white space that ends a line or a sentence.
@@ -163,10 +176,12 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     lines found. A sentence begins and ends with a line, or with a mark beside
     white space, and may be wrapped over lines; case, punctuation, symbols and
     comment marks don't matter. Documents without a licence, null and empty
-    texts have no row. Repeated rows of one id count as one text; rows without
+    texts have no row. "BSD" stands for that licence where its clauses aren't
+    told. Repeated rows of one id count as one text; rows without
     an id are left out.
     """
     plain = F.trim(F.regexp_replace(F.regexp_replace(F.lower(text_col), BORDER, "\n"), r"[^\p{L}\p{N}\n]++", " "))
+    plain = F.when(F.contains(plain, F.lit("licen")), F.regexp_replace(plain, SECOND_NAME, "$1\nlicensed under ")).otherwise(plain)
     found = (
         docs.where(F.col(id_col).isNotNull())
         .select(

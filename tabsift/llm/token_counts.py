@@ -6,9 +6,9 @@ on the tokens that can still grow, and each such set is a state. Transitions
 say how much the token count changes. States are compiled when a text first
 needs them.
 
-Texts run through the transducer in chunks side by side. A chunk's map from
-entry to exit state is constant from its first piece boundary on, so the maps
-compose by handing each exit state to the next chunk's head.
+Texts run through the transducer in chunks side by side. Each chunk is a map
+from entry to exit state, constant if a piece begins in it. The maps are
+composed by a parallel prefix scan, which tells every chunk's entry state.
 """
 
 from __future__ import annotations
@@ -180,6 +180,42 @@ class Transducer:
             cells = self.table[states, self.column[data]]
         return cells >> 8, (cells & 255) - 128
 
+    def _exits(self, data: np.ndarray, states: np.ndarray, whole: np.ndarray) -> np.ndarray:
+        """Exit states of the chunks ``whole``, in which no piece begins; ``states`` has those of the others.
+
+        Their maps are filled for the states in which they may be entered: the
+        exit states of the chunk before, from any state filled in there. The
+        token borders of different entry states soon coincide, so these are few.
+        """
+        follows = np.zeros(len(states) + 1, dtype=bool)
+        follows[whole] = True
+        first = whole[~follows[whole - 1]]
+        roots = first << 32 | states[first - 1]
+        # A cell of a map is its chunk and entry state in one number.
+        cells, exits = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+        new = np.union1d(roots, whole << 32)
+        while len(new):
+            chunk, state = new >> 32, new & 0xFFFFFFFF
+            for k in range(CHUNK):
+                state, _ = self.step(state, data[k, chunk])
+            cells, exits = np.concatenate((cells, new)), np.concatenate((exits, state))
+            onward = follows[chunk + 1]
+            new = np.setdiff1d((chunk[onward] + 1) << 32 | state[onward], cells)
+        order = np.argsort(cells)
+        cells, exits = cells[order], exits[order]
+
+        # Maps of 1, 2, 4 ... chunks: from each cell to the one that follows, or to the end.
+        end = len(cells)
+        chunk = cells >> 32
+        jump = np.where(follows[chunk + 1], np.searchsorted(cells, (chunk + 1) << 32 | exits), end)
+        jump = np.append(jump, end)
+        reached = np.searchsorted(cells, roots)
+        while (jump < end).any():
+            reached = np.concatenate((reached, jump[reached]))
+            reached = reached[reached < end]
+            jump = jump[jump]
+        return exits[np.sort(reached)]
+
     def run(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Change of the token count at each byte; ``starts`` marks piece beginnings."""
         if len(self.states) > MAX_STATES:
@@ -203,20 +239,17 @@ class Transducer:
             states[starts[k]] = 0
             at = slice(None) if known.all() else np.flatnonzero(known)
             states[at], changes[k, at] = self.step(states[at], data[k, at])
-        # Heads take the exit state of the chunk before, as soon as that is known.
-        heads = np.flatnonzero(~starts[0])
-        while len(heads):
-            ready = heads[known[heads - 1]]
-            heads = heads[~known[heads - 1]]
-            entered, at = states[ready - 1], ready
-            for k in range(CHUNK):
-                inside = ~starts[k, at]
-                at, entered = at[inside], entered[inside]
-                if not len(at):
-                    break
-                entered, changes[k, at] = self.step(entered, data[k, at])
-            states[at] = entered
-            known[at] = True
+        whole = np.flatnonzero(~known)
+        if len(whole):
+            states[whole] = self._exits(data, states, whole)
+        at = np.flatnonzero(~starts[0])
+        entered = states[at - 1]
+        for k in range(CHUNK):
+            inside = ~starts[k, at]
+            at, entered = at[inside], entered[inside]
+            if not len(at):
+                break
+            entered, changes[k, at] = self.step(entered, data[k, at])
         return changes.T.ravel()
 
     def count(self, texts: list[str]) -> np.ndarray:
